@@ -21,8 +21,14 @@ def day_of(ts: str | Column) -> Column:
 
 
 def to_second(ts: str | Column) -> Column:
-    """A wall-clock time truncated to the whole second, kept naive."""
-    return F.date_trunc("second", col(ts)).cast("timestamp_ntz")
+    """A wall-clock time truncated to the whole second, kept naive.
+
+    Rebuilt from its wall-clock fields, so no time zone (and no daylight-saving
+    gap) is involved whatever the session's zone.
+    """
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t),
+                                F.hour(t), F.minute(t), F.second(t))
 
 
 def plus_seconds(ts: str | Column, seconds: int | Column) -> Column:

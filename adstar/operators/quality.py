@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstar.functions.columns import day_of
+from adstar.functions.columns import day_of, ntz_literal
 from adstar.schemas import MAX_NAME_LENGTH
 
 
@@ -153,3 +153,32 @@ def orphan_events(events: DataFrame, campaign_keys: DataFrame, table_name: str)
             .where(F.col("reason").isNotNull())
             .groupBy("reason", "day").agg(F.sum("events").alias("events"))
             .select(F.lit(table_name).alias("table_name"), "reason", "day", "events"))
+
+
+def rollup_differences(source: DataFrame, loaded: DataFrame, count_column: str) -> DataFrame:
+    """Campaign days whose loaded count differs from the source count.
+
+    Returns ``campaign_id, created_at, source_count, loaded_count, missing`` with 0
+    for a side that has no row.
+    """
+    src = source.select("campaign_id", "created_at", F.col(count_column).alias("source_count"),
+                        F.lit(0).cast("bigint").alias("loaded_count"))
+    got = loaded.select("campaign_id", "created_at", F.lit(0).cast("bigint").alias("source_count"),
+                        F.col(count_column).alias("loaded_count"))
+    both = (src.unionByName(got).groupBy("campaign_id", "created_at")
+            .agg(F.sum("source_count").alias("source_count"), F.sum("loaded_count").alias("loaded_count")))
+    return (both.where(F.col("source_count") != F.col("loaded_count"))
+            .withColumn("missing", F.col("source_count") - F.col("loaded_count")))
+
+
+def events_never_loaded(valid: DataFrame, loaded_ids: DataFrame, next_cutoff) -> DataFrame:
+    """Valid events a high-water-mark load never stores.
+
+    ``valid`` holds distinct valid events; ``loaded_ids`` the ids stored by earlier
+    runs. An event not stored yet and not strictly after ``next_cutoff`` will never
+    be loaded by the next run either.
+    """
+    missed = valid.join(loaded_ids.select("id"), "id", "left_anti")
+    if next_cutoff is None:
+        return missed.where(F.lit(False))
+    return missed.where(F.col("created_at") <= ntz_literal(next_cutoff))
