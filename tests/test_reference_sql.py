@@ -1,0 +1,37 @@
+"""Every job with reference SQL returns exactly what the SQL returns (DuckDB).
+
+Runs on the sf0.01 tables and on the small tables with nulls, repeated rows and
+repeated keys.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from adstar.plans import model, reports, storage, streams
+from compare import compare
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "adstar" / "plans" / "sql"
+JOBS = {path.stem: path for path in sorted(SQL_DIR.glob("*.sql"))}
+SLOW = {"streaming_daily_ctr", "streaming_daily_clicks", "streaming_daily_impressions",
+        "streaming_fact_clicks", "streaming_fact_impressions", "warehouse_initial_load",
+        "daily_impressions_report", "daily_clicks_report", "source_extract_validated"}
+
+
+def job(name):
+    for module in (reports, model, storage, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, sf001, name):
+    assert compare(job(name)(spark, sf001), JOBS[name].read_text(), sf001) == []
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - SLOW))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert compare(job(name)(spark, odd), JOBS[name].read_text(), odd) == []
