@@ -63,3 +63,35 @@ def with_flight(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
             .join(flights, "campaign_id", "inner")
             .select("id", "campaign_id", "advertiser_id", "created_at",
                     "bid", "budget", "start_date", "end_date"))
+
+
+# Largest campaign table, in rows, that fact builds broadcast after counting it.
+# Four narrow columns (two ids and two decimals) are about 40 bytes a row, so the
+# broadcast stays under roughly 80 MB.
+BROADCAST_CAMPAIGN_ROWS = 2_000_000
+
+
+def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
+                           keep_source_id: bool = False,
+                           max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
+    """Fact rows laid out in time order with a single shuffle, when the campaigns allow.
+
+    A redelivered copy repeats its time as well as its id, so range-partitioning
+    the events on ``(created_at, id)`` puts copies in the same task: duplicates
+    are removed there without another shuffle, the campaign attributes are joined
+    by broadcast, and each task's rows are sorted by time. The broadcast happens
+    only after counting the campaign rows; above ``max_broadcast_rows`` the plain
+    build is returned instead. Returns ``(rows, in_time_order)``.
+    """
+    attributes = campaign_attributes(campaigns)
+    if attributes.count() > max_broadcast_rows:
+        return fact_rows(events, campaigns, kind, keep_source_id), False
+    enriched = (timed(events)
+                .repartitionByRange("created_at", "id")
+                .dropDuplicates(["created_at", "id"])
+                .join(F.broadcast(attributes), "campaign_id", "inner")
+                .withColumn("timestamp", to_second("created_at")))
+    columns = FACT_COLUMNS[kind]
+    selected = (enriched.select(F.col("id").alias("source_id"), *columns) if keep_source_id
+                else enriched.select(*columns))
+    return selected.sortWithinPartitions("timestamp"), True

@@ -30,8 +30,8 @@ from adstar.functions.columns import day_of, month_key, ntz_literal
 from adstar.operators import campaigns as camp
 from adstar.operators.calendar import time_dimension
 from adstar.operators.events import campaign_keys, daily_counts, valid_events
-from adstar.operators.facts import fact_rows
-from adstar.session import table_path
+from adstar.operators.facts import time_ordered_fact_rows
+from adstar.session import checkpoint_dir, table_path
 from adstar.sources import tables
 
 FACTS = {"impressions": "fact_impressions", "clicks": "fact_clicks"}
@@ -99,8 +99,12 @@ class Warehouse:
         return rows
 
     # -- writing ---------------------------------------------------------------
-    def write_fact(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        tables.write_ordered(rows, self.path(table), ORDER_KEYS[table], mode)
+    def write_fact(self, rows: DataFrame, table: str, mode: str = "append", in_order: bool = False) -> None:
+        """Write fact rows in time order (``in_order``: the rows are laid out so already)."""
+        if in_order:
+            rows.write.mode(mode).parquet(self.path(table))
+        else:
+            tables.write_ordered(rows, self.path(table), ORDER_KEYS[table], mode)
 
     def write_rollup(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         tables.write_rollup(rows, self.path(table), mode)
@@ -154,7 +158,8 @@ def load_fact(wh: Warehouse, kind: str, events: DataFrame, campaigns: DataFrame)
     """Append the ``kind`` fact rows after the stored cutoff; returns the cutoff used."""
     table = FACTS[kind]
     cutoff = fact_cutoff(wh, table)
-    wh.write_fact(fact_rows(after(events, cutoff), campaigns, kind), table)
+    rows, in_order = time_ordered_fact_rows(after(events, cutoff), campaigns, kind)
+    wh.write_fact(rows, table, in_order=in_order)
     return cutoff
 
 
@@ -174,17 +179,29 @@ def load_campaign_dimension(wh: Warehouse, campaigns: DataFrame) -> None:
 
 # -- full load -----------------------------------------------------------------
 
+def rollup_from_fact(fact: DataFrame, count_column: str) -> DataFrame:
+    """Daily counts per campaign from a fact table (one row per valid event)."""
+    return (fact.groupBy("campaign_id", day_of("timestamp").alias("created_at"))
+            .agg(F.count(F.lit(1)).alias(count_column)))
+
+
 def full_load(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame,
               keep_source_id: bool = False) -> None:
-    """Load the whole star schema from the extracts, replacing what is stored."""
+    """Load the whole star schema from the extracts, replacing what is stored.
+
+    Facts are written first and each rollup is counted from its stored fact (two
+    columns of it, with a map-side partial count), so rollups always sum to the
+    fact counts and the events are shuffled only once.
+    """
     wh.create_tables()
-    keys = campaign_keys(campaigns)
     wh.write_calendar()
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     for kind, events in (("impressions", impressions), ("clicks", clicks)):
+        rows, in_order = time_ordered_fact_rows(events, campaigns, kind, keep_source_id)
+        wh.write_fact(rows, FACTS[kind], mode="overwrite", in_order=in_order)
         rollup = ROLLUPS[kind]
-        wh.write_rollup(daily_counts(events, keys, schemas.COUNT_COLUMN[rollup]), rollup, mode="overwrite")
-        wh.write_fact(fact_rows(events, campaigns, kind, keep_source_id), FACTS[kind], mode="overwrite")
+        wh.write_rollup(rollup_from_fact(wh.read(FACTS[kind]), schemas.COUNT_COLUMN[rollup]),
+                        rollup, mode="overwrite")
 
 
 # -- lossless refresh ----------------------------------------------------------
@@ -219,18 +236,23 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
     ``campaigns`` holds one current row per known campaign.
     """
     wh.create_tables()
+    checkpoint_dir(wh.spark)
     keys = campaign_keys(campaigns)
     logs = {"impressions": impressions, "clicks": clicks}
+    # The new events of each log are found once and checkpointed to the shared
+    # checkpoint folder: the anti-join against stored ids is the costly step, and
+    # both the rollups and the facts below read its result.
+    new = {kind: new_events(wh, kind, events, keys).checkpoint(eager=True) for kind, events in logs.items()}
     rewritten = {}
     for kind, events in logs.items():
-        months = touched_months(new_events(wh, kind, events, keys))
+        months = touched_months(new[kind])
         rewritten[ROLLUPS[kind]] = months
         if months:
             rollup = ROLLUPS[kind]
             counts = daily_counts(events.where(month_range(months)), keys, schemas.COUNT_COLUMN[rollup])
             wh.write_rollup(counts, rollup, mode="overwrite")
-    for kind, events in logs.items():
-        new = new_events(wh, kind, events, keys)
-        wh.write_fact(fact_rows(new, campaigns, kind, keep_source_id=True), FACTS[kind])
+    for kind in logs:
+        rows, in_order = time_ordered_fact_rows(new[kind], campaigns, kind, keep_source_id=True)
+        wh.write_fact(rows, FACTS[kind], in_order=in_order)
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     return rewritten
