@@ -224,6 +224,17 @@ def daily_spend_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame,
                        (F.col("spend_to_date") > F.col("budget")).alias("over_budget"))
 
 
+def budget_exhaustion_from_daily(daily_clicks: DataFrame, daily_impressions: DataFrame,
+                                 campaign: DataFrame) -> DataFrame:
+    """First overspending day per campaign, with the budget and the overspend."""
+    first = budget_exhaustion(daily_spend_pacing(daily_clicks, daily_impressions, campaign))
+    budgets = campaign.select(F.col("id").alias("campaign_id"), "budget")
+    return (first.join(budgets, "campaign_id", "inner")
+            .select("campaign_id", "day", "spend_to_date", "budget",
+                    (F.col("spend_to_date") - F.col("budget")).cast(TOTAL).alias("overspend"),
+                    "budget_used_pct"))
+
+
 def snapshot_spend(fact_impressions: DataFrame, current_campaigns: DataFrame) -> DataFrame:
     """Spend at the bid stored with each impression against spend at the latest bid."""
     stored = (fact_impressions.groupBy("campaign_id")
@@ -277,3 +288,37 @@ def idle_campaigns(campaign: DataFrame, active_impressions: DataFrame,
     active = active_impressions.unionByName(active_clicks).distinct()
     return (campaign.join(active.withColumnRenamed("campaign_id", "id"), "id", "left_anti")
             .select("id", "name", "advertiser_id", "start_date", "end_date"))
+
+
+def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, keys: DataFrame) -> DataFrame:
+    """CTR per campaign and hour of the day (0-23) from distinct valid events.
+
+    Hours need the event times, so the events are counted per (campaign, hour)
+    directly; the counts are then checked against the known campaigns.
+    """
+    def per_hour(events: DataFrame, name: str) -> DataFrame:
+        counts = (events.where(F.col("campaign_id").isNotNull() & F.col("created_at").isNotNull())
+                  .groupBy("campaign_id", F.hour("created_at").alias("hour"))
+                  .agg(F.count_distinct("id").alias(name)))
+        return counts.join(keys, "campaign_id", "left_semi")
+
+    both = (per_hour(impressions, "impressions").withColumn("clicks", F.lit(0).cast("bigint"))
+            .unionByName(per_hour(clicks, "clicks").withColumn("impressions", F.lit(0).cast("bigint"))))
+    return (both.groupBy("campaign_id", "hour")
+            .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+            .select("campaign_id", F.col("hour").cast("int").alias("hour"), "impressions", "clicks",
+                    percent("clicks", "impressions").alias("ctr")))
+
+
+def budget_exhaustion(pacing: DataFrame) -> DataFrame:
+    """Per campaign that overspends: the first day its spend to date passes the budget.
+
+    ``pacing`` is the output of :func:`daily_spend_pacing`; the result carries the
+    spend to date on that day and the overspend (spend to date minus budget).
+    """
+    over = pacing.where(F.col("over_budget"))
+    first = over.groupBy("campaign_id").agg(
+        F.min_by(F.struct("day", "spend_to_date", "budget_used_pct"), F.col("day")).alias("f"))
+    return first.select("campaign_id", F.col("f.day").alias("day"),
+                        F.col("f.spend_to_date").alias("spend_to_date"),
+                        F.col("f.budget_used_pct").alias("budget_used_pct"))

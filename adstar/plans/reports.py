@@ -207,3 +207,15 @@ def stratified_click_sample(spark: SparkSession, source_dir: str, ratio: float =
     data = inputs(spark, source_dir)
     impressions = ev.timed(ev.distinct_events(data.sources.impressions))
     return click_stand_ins(impressions, ratio, seed, campaigns=data.keys)
+
+
+def hourly_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CTR per campaign and hour of the day (dayparting)."""
+    data = inputs(spark, source_dir)
+    return kpis.ctr_by_hour(data.sources.impressions, data.sources.clicks, data.keys)
+
+
+def budget_exhaustion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day each overspending campaign first passed its budget, and by how much."""
+    data = inputs(spark, source_dir)
+    return kpis.budget_exhaustion_from_daily(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)
