@@ -15,18 +15,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adstar.session import stage
+
 
 def positions(rows: DataFrame, order_by: list[str | Column]) -> DataFrame:
     """``rows`` with a dense 1-based ``position`` in ``order_by`` order.
 
-    The sorted rows are checkpointed before positions are read from them, so the
-    partition layout cannot change between counting and numbering.
+    The sorted rows, with their partition and row numbers, are staged before
+    positions are read from them, so the layout cannot change between counting
+    and numbering.
     """
     ordered = (rows.repartitionByRange(*order_by)
                .sortWithinPartitions(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = stage(ordered, "positions")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the partition count bounds this window and broadcast.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,12 +4,14 @@ A stratified sample takes exactly ``floor(n * ratio)`` rows of each group of ``n
 rows, without replacement. Sorting each group by a random key would put a group
 holding a third of all rows into one task. Instead every row gets a 64-bit seeded
 hash as its score, and the ``k`` lowest scores of a group are found by narrowing
-histograms: the score is cut into four 16-bit digits; at each digit the rows
-still in question are counted per (group, digit value), a running count over at
-most 65,536 buckets per group finds the bucket where the quota is reached, rows
-in lower buckets are taken, and only the boundary bucket goes on to the next
-digit. Every shuffle is keyed on (group, bucket), so a hot group is spread over
-up to 65,536 keys. Rows whose full scores tie are finally ordered by id.
+histograms: the two leading 16-bit digits of the score are examined in turn; at
+each digit the rows still in question are counted per (group, digit value), a
+running count over at most 65,536 buckets per group finds the bucket where the
+quota is reached, rows in lower buckets are taken, and only the boundary bucket
+goes on. Every shuffle is keyed on (group, bucket), so a hot group is spread over
+up to 65,536 keys. After two digits a group's boundary bucket holds about
+``n / 2**32`` rows (a few hundred for a trillion-row group), which are ranked
+exactly by (score, id).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from adstar.functions.columns import plus_seconds
 
 DIGIT_BITS = 16
-DIGITS = 4
+DIGITS = 2
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
 
@@ -58,8 +60,9 @@ def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota:
                     .select(group, "bucket", (F.col("need") - F.col("before")).alias("need")))
         taken.append(candidates.join(whole, [group, "bucket"], "left_semi").drop("bucket", "need"))
         candidates = candidates.drop("need").join(boundary, [group, "bucket"], "inner").drop("bucket")
-    by_tie = Window.partitionBy(group, score).orderBy(tie)
-    last = (candidates.withColumn("rank", F.row_number().over(by_tie))
+    # What is left of each group is its boundary bucket after two digits.
+    by_score = Window.partitionBy(group).orderBy(score, tie)
+    last = (candidates.withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= F.col("need")).drop("rank", "need"))
     return reduce(DataFrame.unionByName, [*taken, last])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adstar import schemas
 from adstar.operators.keys import assign_keys, max_id
+from adstar.session import stage
 from adstar.sources import tables
 
 # Order in which source tables are emptied: event logs before the campaigns they
@@ -64,6 +65,6 @@ def append_keyed(spark: SparkSession, table_path: str, new_rows: DataFrame,
     """
     current = spark.read.schema(schemas.CAMPAIGN).parquet(table_path)
     keyed = assign_keys(new_rows, max_id(current), order_by, now)
-    keyed = keyed.select(*schemas.CAMPAIGN.fieldNames()).checkpoint(eager=True)
+    keyed = stage(keyed.select(*schemas.CAMPAIGN.fieldNames()), "keyed-rows")
     keyed.write.mode("append").parquet(table_path)
     return keyed

@@ -31,7 +31,7 @@ from adstar.operators import campaigns as camp
 from adstar.operators.calendar import time_dimension
 from adstar.operators.events import campaign_keys, daily_counts, valid_events
 from adstar.operators.facts import time_ordered_fact_rows
-from adstar.session import checkpoint_dir, table_path
+from adstar.session import checkpoint_dir, stage, table_path
 from adstar.sources import tables
 
 FACTS = {"impressions": "fact_impressions", "clicks": "fact_clicks"}
@@ -239,10 +239,10 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
     checkpoint_dir(wh.spark)
     keys = campaign_keys(campaigns)
     logs = {"impressions": impressions, "clicks": clicks}
-    # The new events of each log are found once and checkpointed to the shared
+    # The new events of each log are found once and staged in the shared
     # checkpoint folder: the anti-join against stored ids is the costly step, and
     # both the rollups and the facts below read its result.
-    new = {kind: new_events(wh, kind, events, keys).checkpoint(eager=True) for kind, events in logs.items()}
+    new = {kind: stage(new_events(wh, kind, events, keys), f"new-{kind}") for kind, events in logs.items()}
     rewritten = {}
     for kind, events in logs.items():
         months = touched_months(new[kind])

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every adstar job relies on.
 SESSION_SETTINGS: dict[str, str] = {
@@ -74,3 +74,17 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def table_path(folder: str, table: str) -> str:
     """Path of ``table`` inside a warehouse folder (local path or URI)."""
     return f"{folder.rstrip('/')}/{table}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where a result is read more than once or must not change between reads:
+    the plan runs a single time (an eager ``checkpoint`` would run it twice unless
+    persisted), the lineage is cut, and the files sit on the shared file system,
+    so losing an executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, f"stage-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,11 +7,13 @@ Layouts:
   files and row groups;
 * the campaign dimension is written in campaign id order;
 * daily rollups are partitioned by month (``yyyymm = year * 100 + month``) and
-  ordered by campaign and day within each partition. A reader restricting to a
-  month filters on ``yyyymm`` and reads only that partition.
+  each file is sorted by campaign and day, like the sorted parts of a merge
+  tree. A reader restricting to a month filters on ``yyyymm`` and reads only
+  that partition.
 
-Range partitioning spreads one month (or one busy hour) over several files
-instead of sending it to a single task.
+Range partitioning spreads one busy hour over several files instead of sending it
+to a single task. Rollups keep the hash partitioning of the aggregate that made
+them, so a month is written by many tasks and needs no extra shuffle.
 """
 
 from __future__ import annotations
@@ -67,13 +69,12 @@ def with_month(rollup: DataFrame) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, path: str, mode: str = "append") -> None:
-    """Store a daily rollup partitioned by month, ordered by campaign and day.
+    """Store a daily rollup partitioned by month, each file sorted by campaign and day.
 
     ``mode="overwrite"`` replaces only the months present in ``rollup`` (dynamic
     partition overwrite); other months stay untouched.
     """
     writer = (with_month(rollup)
-              .repartitionByRange("yyyymm", "campaign_id", "created_at")
               .sortWithinPartitions("yyyymm", "campaign_id", "created_at")
               .write.mode(mode).partitionBy("yyyymm"))
     if mode == "overwrite":
