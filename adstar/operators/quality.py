@@ -107,9 +107,12 @@ def quarantine(advertiser: DataFrame, campaign: DataFrame,
                                           F.lit("repeated_id").alias("reason"))
 
     def unknown(child: DataFrame, column: str, parent: DataFrame, name: str, reason: str) -> DataFrame:
-        refs = child.where(F.col(column).isNotNull()).select("id", column).distinct()
-        parents = parent.select(F.col("id").alias(column))
-        return (refs.join(parents, column, "left_anti")
+        # Unknown references are found among the distinct referenced keys (a
+        # partial aggregate), then only rows with those keys are picked out, so
+        # no join is keyed on a hot campaign's raw rows.
+        referenced = child.where(F.col(column).isNotNull()).select(column).distinct()
+        missing = referenced.join(parent.select(F.col("id").alias(column)), column, "left_anti")
+        return (child.join(missing, column, "left_semi").select("id").distinct()
                 .select(F.lit(name).alias("table_name"), "id", F.lit(reason).alias("reason")))
 
     found = _union([

@@ -35,12 +35,34 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+# Extracts whose stored schema matched the declared one, by path, with the listing
+# (file names, sizes and modification times) they had when checked.
+_verified: dict[tuple[str, str], tuple] = {}
+
+
+def listing_signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files at ``path`` (driver-side listing)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.listStatus(hadoop_path)
+    return tuple(sorted((str(st.getPath().getName()), int(st.getLen()), int(st.getModificationTime()))
+                        for st in statuses))
+
+
 def read_extract(spark: SparkSession, path: str, schema: StructType, name: str = "") -> DataFrame:
-    """Read one extract with ``schema``, rejecting it when the files disagree."""
-    stored = spark.read.parquet(path).schema
-    problems = schema_differences(stored, schema)
-    if problems:
-        raise SchemaMismatchError(f"extract {name or path}: " + "; ".join(problems))
+    """Read one extract with ``schema``, rejecting it when the files disagree.
+
+    The stored schema is inferred (a small Spark job) only when the extract's
+    files changed since it was last verified in this process.
+    """
+    key = (path, schema.json())
+    signature = listing_signature(spark, path)
+    if _verified.get(key) != signature:
+        problems = schema_differences(spark.read.parquet(path).schema, schema)
+        if problems:
+            raise SchemaMismatchError(f"extract {name or path}: " + "; ".join(problems))
+        _verified[key] = signature
     return spark.read.schema(schema).parquet(path)
 
 

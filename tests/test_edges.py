@@ -171,3 +171,24 @@ def test_spend_pacing_running_total(spark, edge):
     got = [r for r in rows(reports.daily_spend_pacing(spark, edge), "campaign_id", "day") if r[0] == 1]
     assert [r[5] for r in got] == [Decimal("1.10"), Decimal("5.50"), Decimal("5.50")]
     assert [r[7] for r in got] == [False, True, True]
+
+
+def test_extract_with_other_types_is_rejected(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from adstar import schemas
+    from adstar.sources.extracts import SchemaMismatchError, read_extract, read_source
+
+    folder = str(tmp_path)
+    write_tables(spark, folder)
+    assert read_source(spark, folder, "ad_clicks").count() == 5
+    # made-up extract whose created_at arrives as text instead of a timestamp
+    text_path = f"{folder}/ad_clicks_text.parquet"
+    (spark.read.parquet(f"{folder}/ad_clicks.parquet")
+     .withColumn("created_at", F.col("created_at").cast("string")).write.parquet(text_path))
+    with pytest.raises(SchemaMismatchError, match="created_at is string"):
+        read_extract(spark, text_path, schemas.EVENT)
+    # an extract rewritten after it was verified is checked again
+    spark.read.parquet(text_path).write.mode("overwrite").parquet(f"{folder}/ad_clicks.parquet")
+    with pytest.raises(SchemaMismatchError):
+        read_source(spark, folder, "ad_clicks")
