@@ -100,17 +100,31 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------------
     def write_fact(self, rows: DataFrame, table: str, mode: str = "append", in_order: bool = False) -> None:
-        """Write fact rows in time order (``in_order``: the rows are laid out so already)."""
+        """Write fact rows in time order (``in_order``: the rows are laid out so already).
+
+        Rows are conformed to the fact schema, with ``source_id`` when they carry one.
+        """
+        schema = schemas.WAREHOUSE[table]
+        rows = schemas.conform(rows, schemas.with_source_id(schema) if "source_id" in rows.columns else schema)
         if in_order:
             rows.write.mode(mode).parquet(self.path(table))
         else:
             tables.write_ordered(rows, self.path(table), ORDER_KEYS[table], mode)
 
     def write_rollup(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        tables.write_rollup(rows, self.path(table), mode)
+        tables.write_rollup(schemas.conform(rows, schemas.WAREHOUSE[table]), self.path(table), mode)
 
     def write_dimension(self, rows: DataFrame, mode: str = "append") -> None:
-        tables.write_ordered(rows, self.path("campaign_dimension"), ORDER_KEYS["campaign_dimension"], mode)
+        tables.write_ordered(schemas.conform(rows, schemas.CAMPAIGN_DIMENSION), self.path("campaign_dimension"),
+                             ORDER_KEYS["campaign_dimension"], mode)
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the six stored tables to Spark SQL as temporary views named after them."""
+        names = []
+        for table in schemas.WAREHOUSE:
+            self.read(table).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
 
     def write_calendar(self, start: date | None = None, end: date | None = None) -> None:
         """(Re)write the calendar; overwriting keeps reruns from duplicating days."""

@@ -7,8 +7,9 @@ the star schema: facts carry the time to the second, rollups the calendar date.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -131,4 +132,6 @@ def with_month_key(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("yyyymm", IntegerType(), True)])
 
 
-BOOLEAN = BooleanType()
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` reduced to ``schema``'s columns, in its order and cast to its types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
