@@ -37,17 +37,24 @@ def campaign_keys(*campaign_tables: DataFrame) -> DataFrame:
     for table in campaign_tables:
         ids = table.select(F.col("id").alias("campaign_id")).where(F.col("campaign_id").isNotNull())
         keys = ids if keys is None else keys.unionByName(ids)
-    return keys.distinct() if len(campaign_tables) > 1 else keys
+    return keys.distinct()
 
 
 def known(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``campaign_id`` is a known campaign (semi join)."""
-    return df.join(keys, "campaign_id", "left_semi")
+    """Rows of ``df`` whose ``campaign_id`` is a known campaign.
+
+    ``keys`` holds distinct ids, so an inner join keeps each row at most once. It is
+    an inner join rather than a semi join on purpose: the optimizer pushes a semi
+    join below an aggregate, which would join every raw event (and shuffle them
+    on the campaign, hot keys included, once the campaign table is too large to
+    broadcast); an inner join stays where it is written, on aggregated rows.
+    """
+    return df.join(keys, "campaign_id", "inner")
 
 
 def valid_events(events: DataFrame, keys: DataFrame) -> DataFrame:
     """Distinct valid events: campaign and time present, campaign known."""
-    return known(timed(distinct_events(events)), keys)
+    return known(timed(distinct_events(events)), keys).select(*events.columns)
 
 
 def daily_counts(events: DataFrame, keys: DataFrame, count_column: str) -> DataFrame:

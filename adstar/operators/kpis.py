@@ -19,6 +19,7 @@ from adstar.functions.columns import (
     weekday,
     zero_if_null,
 )
+from adstar.operators.events import known
 
 COST = "decimal(31,2)"
 TOTAL = "decimal(38,2)"
@@ -300,7 +301,7 @@ def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, keys: DataFrame) -> D
         counts = (events.where(F.col("campaign_id").isNotNull() & F.col("created_at").isNotNull())
                   .groupBy("campaign_id", F.hour("created_at").alias("hour"))
                   .agg(F.count_distinct("id").alias(name)))
-        return counts.join(keys, "campaign_id", "left_semi")
+        return known(counts, keys)
 
     both = (per_hour(impressions, "impressions").withColumn("clicks", F.lit(0).cast("bigint"))
             .unionByName(per_hour(clicks, "clicks").withColumn("impressions", F.lit(0).cast("bigint"))))

@@ -40,8 +40,18 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame) ->
     """Rows whose non-NULL ``column`` is not an id of ``parent``."""
     per_key = (child.where(F.col(column).isNotNull())
                .groupBy(column).agg(F.count(F.lit(1)).alias("n")))
-    parents = parent.select(F.col("id").alias(column)).where(F.col(column).isNotNull())
-    return per_key.join(parents, column, "left_anti").agg(F.sum("n").alias("violations"))
+    return _without_parent(per_key, column, parent).agg(F.sum("n").alias("violations"))
+
+
+def _without_parent(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Aggregated ``rows`` whose ``column`` is not an id of ``parent``.
+
+    Written as an outer join and a NULL test: the optimizer would push an anti
+    join below the aggregate and run it on the raw rows.
+    """
+    parents = (parent.where(F.col("id").isNotNull()).select(F.col("id").alias(column)).distinct()
+               .withColumn("_has_parent", F.lit(True)))
+    return rows.join(parents, column, "left").where(F.col("_has_parent").isNull()).drop("_has_parent")
 
 
 def count_rows(table: DataFrame, condition) -> DataFrame:
@@ -111,8 +121,8 @@ def quarantine(advertiser: DataFrame, campaign: DataFrame,
         # partial aggregate), then only rows with those keys are picked out, so
         # no join is keyed on a hot campaign's raw rows.
         referenced = child.where(F.col(column).isNotNull()).select(column).distinct()
-        missing = referenced.join(parent.select(F.col("id").alias(column)), column, "left_anti")
-        return (child.join(missing, column, "left_semi").select("id").distinct()
+        missing = _without_parent(referenced, column, parent)
+        return (child.join(missing, column, "inner").select("id").distinct()
                 .select(F.lit(name).alias("table_name"), "id", F.lit(reason).alias("reason")))
 
     found = _union([

@@ -82,7 +82,7 @@ def stratified_sample(rows: DataFrame, group: str, ratio: float, seed: int, id_c
     sizes = scored.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
     quota = sizes.select(group, F.floor(F.col("n") * F.lit(float(ratio))).cast("bigint").alias("k"))
     if groups is not None:
-        quota = quota.join(groups, group, "left_semi")
+        quota = quota.join(groups.distinct(), group, "inner")
     return lowest_k_per_group(scored, group, "score", id_column, quota).drop("score")
 
 
