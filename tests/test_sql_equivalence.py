@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns (DuckDB).
+"""Every job with a SQL statement of its result returns exactly what DuckDB returns for it.
 
 Runs on the sf0.01 tables and on the small tables with nulls, repeated rows and
 repeated keys.
@@ -28,10 +28,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql(spark, sf001, name):
     assert compare(job(name)(spark, sf001), JOBS[name].read_text(), sf001) == []
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SLOW))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_on_odd_rows(spark, odd, name):
     assert compare(job(name)(spark, odd), JOBS[name].read_text(), odd) == []
