@@ -1,10 +1,10 @@
 """Fact rows: each valid event enriched with its campaign's attributes.
 
-The campaign side is projected to the few columns a fact needs before the join,
-which keeps it small. Spark's adaptive planner broadcasts it when its measured
-size is under the broadcast threshold and otherwise shuffles both sides, splitting
-the partitions of hot campaigns (skew join). No broadcast is forced here, since
-the campaign table grows with the data.
+The campaign side is projected to the few columns a fact needs before the join.
+It is broadcast only after its rows are counted and found under
+``BROADCAST_CAMPAIGN_ROWS``; the campaign table grows with the data, so above
+that bound both sides are shuffled instead and the adaptive planner splits the
+partitions of hot campaigns (skew join).
 """
 
 from __future__ import annotations
@@ -16,6 +16,23 @@ from adstar import schemas
 from adstar.functions.columns import to_second
 from adstar.operators.events import distinct_events, timed
 
+# Largest campaign table, in rows, that fact builds broadcast after counting it.
+# Four to six narrow columns are at most about 60 bytes a row, so the broadcast
+# stays under roughly 120 MB.
+BROADCAST_CAMPAIGN_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    Returns ``(frame, broadcast)``; above the bound the frame is returned as is
+    and the planner chooses a shuffled join.
+    """
+    if small.count() <= max_rows:
+        return F.broadcast(small), True
+    return small, False
+
+
 FACT_COLUMNS = {
     "impressions": schemas.FACT_IMPRESSIONS.fieldNames(),
     "clicks": schemas.FACT_CLICKS.fieldNames(),
@@ -34,7 +51,8 @@ def enriched_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
     Returns ``id, campaign_id, created_at, advertiser_id, bid, budget``.
     """
-    return timed(distinct_events(events)).join(campaign_attributes(campaigns), "campaign_id", "inner")
+    attributes, _ = bounded_broadcast(campaign_attributes(campaigns))
+    return timed(distinct_events(events)).join(attributes, "campaign_id", "inner")
 
 
 def fact_rows(events: DataFrame, campaigns: DataFrame, kind: str, keep_source_id: bool = False) -> DataFrame:
@@ -56,8 +74,8 @@ def with_flight(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
     The flight is not enforced: impressions outside it, or of campaigns with no or
     reversed flights, are kept. Impressions without a time are kept too.
     """
-    flights = campaigns.select(
-        F.col("id").alias("campaign_id"), "advertiser_id", "bid", "budget", "start_date", "end_date")
+    flights, _ = bounded_broadcast(campaigns.select(
+        F.col("id").alias("campaign_id"), "advertiser_id", "bid", "budget", "start_date", "end_date"))
     return (distinct_events(impressions)
             .where(F.col("campaign_id").isNotNull())
             .join(flights, "campaign_id", "inner")
@@ -65,11 +83,6 @@ def with_flight(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
                     "bid", "budget", "start_date", "end_date"))
 
 
-# Largest campaign table, in rows, that fact builds broadcast after counting it.
-# Four narrow columns (two ids and two decimals) are about 40 bytes a row, so the
-# broadcast stays under roughly 80 MB.
-BROADCAST_CAMPAIGN_ROWS = 2_000_000
-
 
 def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
                            keep_source_id: bool = False,
@@ -83,13 +96,13 @@ def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
     only after counting the campaign rows; above ``max_broadcast_rows`` the plain
     build is returned instead. Returns ``(rows, in_time_order)``.
     """
-    attributes = campaign_attributes(campaigns)
-    if attributes.count() > max_broadcast_rows:
+    attributes, small = bounded_broadcast(campaign_attributes(campaigns), max_broadcast_rows)
+    if not small:
         return fact_rows(events, campaigns, kind, keep_source_id), False
     enriched = (timed(events)
                 .repartitionByRange("created_at", "id")
                 .dropDuplicates(["created_at", "id"])
-                .join(F.broadcast(attributes), "campaign_id", "inner")
+                .join(attributes, "campaign_id", "inner")
                 .withColumn("timestamp", to_second("created_at")))
     columns = FACT_COLUMNS[kind]
     selected = (enriched.select(F.col("id").alias("source_id"), *columns) if keep_source_id

@@ -167,3 +167,16 @@ def test_keyed_append_numbers_after_the_maximum(spark, tmp_path_factory):
     assert got[0][1:] == ("Campaign_2_1", datetime(2030, 1, 1))      # NULL time sorts first
     assert [g[1] for g in got[1:]] == ["Campaign_1_1", "Campaign_1_2", "Campaign_2_2", "Campaign_none"]
     assert spark.read.parquet(path).count() == 10
+
+
+def test_fact_build_without_broadcast_gives_the_same_rows(spark, batches):
+    from adstar.operators.facts import time_ordered_fact_rows
+
+    _, full = batches
+    small, ordered = time_ordered_fact_rows(full.impressions, full.campaign, "impressions", keep_source_id=True)
+    large, shuffled = time_ordered_fact_rows(full.impressions, full.campaign, "impressions", keep_source_id=True,
+                                             max_broadcast_rows=0)
+    assert ordered and not shuffled
+    assert sorted(small.collect()) == sorted(large.collect())
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
