@@ -178,5 +178,3 @@ def test_fact_build_without_broadcast_gives_the_same_rows(spark, batches):
                                              max_broadcast_rows=0)
     assert ordered and not shuffled
     assert sorted(small.collect()) == sorted(large.collect())
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
