@@ -27,9 +27,34 @@ SESSION_SETTINGS: dict[str, str] = {
 }
 
 
+# Target bytes per shuffle partition and per input split for large inputs.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+INPUT_SPLIT_BYTES = 512 * 1024 * 1024
+
+
+def sizing_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Shuffle and split sizes for jobs reading about ``input_bytes`` on ``cores`` cores.
+
+    The shuffle gets enough partitions for about 256 MB each (at least two waves
+    of tasks), so a partition fits in executor memory; adaptive execution then
+    coalesces the ones that turn out small and splits skewed ones. Input splits
+    of 512 MB keep the number of scan tasks manageable on very large tables.
+    """
+    partitions = max(2 * cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(INPUT_SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(SHUFFLE_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "adstar",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings adstar expects."""
+    """Create or reuse a session with the settings adstar expects.
+
+    For large inputs pass ``extra=sizing_settings(input_bytes, cores)``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

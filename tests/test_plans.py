@@ -64,3 +64,12 @@ def test_hot_campaign_is_not_a_single_task_group(spark, sf001):
     assert "hashpartitioning(campaign_id#" in text
     assert any("hashpartitioning(campaign_id" in line and "id#" in line.split("hashpartitioning")[1]
                for line in text.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_sizing_settings_scale_with_the_input():
+    from adstar.session import sizing_settings
+
+    small = sizing_settings(10 * 1024**2, 8)
+    large = sizing_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
