@@ -21,6 +21,24 @@ from pyspark.sql import functions as F
 from adstar.functions.columns import day_of
 
 
+# Largest campaign-side table, in rows, that joins with raw events broadcast after
+# counting it. Campaign sides carry at most six narrow columns (about 60 bytes a
+# row), so the broadcast stays under roughly 120 MB.
+BROADCAST_CAMPAIGN_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    Returns ``(frame, broadcast)``. Above the bound the frame is returned as is:
+    the planner then shuffles both sides, and adaptive execution splits the
+    partitions of hot campaigns.
+    """
+    if small.count() <= max_rows:
+        return F.broadcast(small), True
+    return small, False
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event id (redelivered copies removed)."""
     return events.dropDuplicates(["id"])
@@ -53,8 +71,13 @@ def known(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def valid_events(events: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct valid events: campaign and time present, campaign known."""
-    return known(timed(distinct_events(events)), keys).select(*events.columns)
+    """Distinct valid events: campaign and time present, campaign known.
+
+    The campaign check applies to every event here, so the key table is
+    broadcast when its row count allows.
+    """
+    small_keys, _ = bounded_broadcast(keys)
+    return known(timed(distinct_events(events)), small_keys).select(*events.columns)
 
 
 def daily_counts(events: DataFrame, keys: DataFrame, count_column: str) -> DataFrame:

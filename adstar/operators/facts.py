@@ -14,24 +14,7 @@ from pyspark.sql import functions as F
 
 from adstar import schemas
 from adstar.functions.columns import to_second
-from adstar.operators.events import distinct_events, timed
-
-# Largest campaign table, in rows, that fact builds broadcast after counting it.
-# Four to six narrow columns are at most about 60 bytes a row, so the broadcast
-# stays under roughly 120 MB.
-BROADCAST_CAMPAIGN_ROWS = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    Returns ``(frame, broadcast)``; above the bound the frame is returned as is
-    and the planner chooses a shuffled join.
-    """
-    if small.count() <= max_rows:
-        return F.broadcast(small), True
-    return small, False
-
+from adstar.operators.events import BROADCAST_CAMPAIGN_ROWS, bounded_broadcast, distinct_events, timed
 
 FACT_COLUMNS = {
     "impressions": schemas.FACT_IMPRESSIONS.fieldNames(),
