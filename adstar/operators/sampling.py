@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import plus_seconds
+from adstar.session import stage
 
 DIGIT_BITS = 16
-DIGITS = 2
 DIGIT_MASK = (1 << DIGIT_BITS) - 1
 
 
@@ -36,35 +36,60 @@ def digit(score: Column, level: int) -> Column:
     return F.shiftright(score, shift).bitwiseAND(F.lit(DIGIT_MASK))
 
 
+def _histogram(candidates: DataFrame, group: str, level: int, score: str) -> DataFrame:
+    """Rows per (group, digit value) among ``candidates``."""
+    return (candidates.groupBy(group, digit(F.col(score), level).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _split(hist: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """Buckets taken whole, and each group's boundary bucket with what it still needs.
+
+    ``hist`` holds ``group, bucket, n, need``; the running count spans at most
+    65,536 buckets of one group, so the window is bounded whatever the group size.
+    """
+    running = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))
+    whole = hist.where(F.col("upto") <= F.col("need")).select(group, "bucket")
+    boundary = (hist.where((F.col("before") < F.col("need")) & (F.col("upto") > F.col("need")))
+                .select(group, "bucket", (F.col("need") - F.col("before")).alias("need")))
+    return whole, boundary
+
+
 def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota: DataFrame) -> DataFrame:
     """Rows of ``rows`` among the ``k`` lowest ``(score, tie)`` of their group.
 
     ``quota`` holds ``group, k``; groups absent from it or with ``k <= 0`` get no rows.
-    Exact for any group size; no task ever holds a whole group.
+    Exact for any group size; no task ever holds a whole group. ``rows`` is read
+    three times, so pass a stored (staged) frame when it is expensive to compute.
     """
     need = quota.where(F.col("k") > 0).select(group, F.col("k").alias("need"))
-    candidates = rows
-    taken: list[DataFrame] = []
-    for level in range(DIGITS):
-        candidates = candidates.withColumn("bucket", digit(F.col(score), level))
-        if level == 0:
-            hist = candidates.groupBy(group, "bucket").agg(F.count(F.lit(1)).alias("n")).join(need, group)
-        else:
-            hist = candidates.groupBy(group, "bucket").agg(
-                F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
-        running = Window.partitionBy(group).orderBy("bucket").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        hist = hist.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))
-        whole = hist.where(F.col("upto") <= F.col("need")).select(group, "bucket")
-        boundary = (hist.where((F.col("before") < F.col("need")) & (F.col("upto") > F.col("need")))
-                    .select(group, "bucket", (F.col("need") - F.col("before")).alias("need")))
-        taken.append(candidates.join(whole, [group, "bucket"], "left_semi").drop("bucket", "need"))
-        candidates = candidates.drop("need").join(boundary, [group, "bucket"], "inner").drop("bucket")
-    # What is left of each group is its boundary bucket after two digits.
+    hist = _histogram(rows, group, 0, score).join(need, group, "inner")
+    return _lowest_k(rows, group, score, tie, hist)
+
+
+def _lowest_k(rows: DataFrame, group: str, score: str, tie: str, hist0: DataFrame) -> DataFrame:
+    whole0, boundary0 = _split(hist0, group)
+    bucket0 = digit(F.col(score), 0)
+    taken0 = rows.join(whole0, (rows[group] == whole0[group]) & (bucket0 == whole0["bucket"]), "left_semi")
+    # Rows of each group's boundary bucket: about n / 65,536 of a group's n rows.
+    candidates = stage(
+        rows.withColumn("bucket", bucket0).join(boundary0, [group, "bucket"], "inner").drop("bucket"),
+        "sample-boundary")
+    hist1 = _histogram(candidates, group, 1, score).join(
+        candidates.select(group, "need").distinct(), group, "inner")
+    whole1, boundary1 = _split(hist1, group)
+    bucket1 = digit(F.col(score), 1)
+    taken1 = (candidates.join(whole1, (candidates[group] == whole1[group]) & (bucket1 == whole1["bucket"]),
+                              "left_semi").drop("need"))
+    # What is left of each group is its boundary bucket after two digits: about
+    # n / 2**32 rows, ranked exactly.
+    rest = (candidates.drop("need").withColumn("bucket", bucket1)
+            .join(boundary1, [group, "bucket"], "inner").drop("bucket"))
     by_score = Window.partitionBy(group).orderBy(score, tie)
-    last = (candidates.withColumn("rank", F.row_number().over(by_score))
+    last = (rest.withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= F.col("need")).drop("rank", "need"))
-    return reduce(DataFrame.unionByName, [*taken, last])
+    return reduce(DataFrame.unionByName, [taken0, taken1, last])
 
 
 def stratified_sample(rows: DataFrame, group: str, ratio: float, seed: int, id_column: str = "id",
@@ -73,17 +98,21 @@ def stratified_sample(rows: DataFrame, group: str, ratio: float, seed: int, id_c
 
     ``rows`` must hold one row per ``id_column``. ``groups`` optionally lists the
     groups to sample (others get no rows); it is applied to the per-group quota,
-    so the raw rows are never joined on the group key alone. The same seed and
-    input give the same rows whatever the partitioning.
+    so the raw rows are never joined on the group key alone. The scored rows are
+    staged once; group sizes come from the first histogram, so the rows are read
+    three times in all. The same seed and input give the same rows whatever the
+    partitioning.
     """
     if not 0.0 <= ratio <= 1.0:
         raise ValueError(f"ratio must lie in [0, 1], got {ratio}")
-    scored = rows.withColumn("score", F.xxhash64(F.lit(seed), F.col(id_column)))
-    sizes = scored.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    quota = sizes.select(group, F.floor(F.col("n") * F.lit(float(ratio))).cast("bigint").alias("k"))
+    scored = stage(rows.withColumn("score", F.xxhash64(F.lit(seed), F.col(id_column))), "sample-scored")
+    hist = _histogram(scored, group, 0, "score")
+    quota = (hist.groupBy(group).agg(F.sum("n").alias("size"))
+             .select(group, F.floor(F.col("size") * F.lit(float(ratio))).cast("bigint").alias("need"))
+             .where(F.col("need") > 0))
     if groups is not None:
         quota = quota.join(groups.distinct(), group, "inner")
-    return lowest_k_per_group(scored, group, "score", id_column, quota).drop("score")
+    return _lowest_k(scored, group, "score", id_column, hist.join(quota, group, "inner")).drop("score")
 
 
 def click_stand_ins(impressions: DataFrame, ratio: float, seed: int,
