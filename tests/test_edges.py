@@ -192,3 +192,17 @@ def test_extract_with_other_types_is_rejected(spark, tmp_path):
     spark.read.parquet(text_path).write.mode("overwrite").parquet(f"{folder}/ad_clicks.parquet")
     with pytest.raises(SchemaMismatchError):
         read_source(spark, folder, "ad_clicks")
+
+
+def test_calendar_with_hourly_steps(spark):
+    from datetime import timedelta
+
+    from adstar.operators.calendar import time_dimension
+
+    hours = time_dimension(spark, datetime(2026, 12, 31, 22), datetime(2027, 1, 1, 2), timedelta(hours=1))
+    assert [tuple(r) for r in hours.orderBy("timestamp").collect()] == [
+        (datetime(2026, 12, 31, 22), 2026, 12, 31, 3), (datetime(2026, 12, 31, 23), 2026, 12, 31, 3),
+        (datetime(2027, 1, 1, 0), 2027, 1, 1, 4), (datetime(2027, 1, 1, 1), 2027, 1, 1, 4),
+        (datetime(2027, 1, 1, 2), 2027, 1, 1, 4)]
+    with pytest.raises(ValueError):
+        time_dimension(spark, step=timedelta(0))
