@@ -323,3 +323,29 @@ def budget_exhaustion(pacing: DataFrame) -> DataFrame:
     return first.select("campaign_id", F.col("f.day").alias("day"),
                         F.col("f.spend_to_date").alias("spend_to_date"),
                         F.col("f.budget_used_pct").alias("budget_used_pct"))
+
+
+def advertiser_budget_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame,
+                             campaign: DataFrame) -> DataFrame:
+    """Per advertiser and day: spend, spend to date and the share of its campaigns' budgets.
+
+    Campaigns without an advertiser form their own group (NULL advertiser_id).
+    The budget is the sum over all of the advertiser's campaigns; the running
+    total is a window over one advertiser's days.
+    """
+    daily = combined_daily(daily_clicks, daily_impressions)
+    owners = campaign.select(F.col("id").alias("campaign_id"), "advertiser_id", "bid")
+    budgets = (campaign.groupBy("advertiser_id")
+               .agg(F.sum("budget").cast(TOTAL).alias("budget")))
+    per_day = (daily.join(owners, "campaign_id", "inner")
+               .groupBy("advertiser_id", F.col("created_at").alias("day"))
+               .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                    F.sum(F.col("impressions") * F.col("bid")).cast(TOTAL).alias("spend")))
+    to_date = Window.partitionBy("advertiser_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = (per_day.join(budgets, per_day["advertiser_id"].eqNullSafe(budgets["advertiser_id"]), "inner")
+            .select(per_day["advertiser_id"], "day", "impressions", "clicks", "spend", "budget"))
+    rows = rows.withColumn("spend_to_date", F.sum("spend").over(to_date).cast(TOTAL))
+    return rows.select("advertiser_id", "day", "impressions", "clicks", "spend", "spend_to_date", "budget",
+                       percent("spend_to_date", "budget").alias("budget_used_pct"),
+                       (F.col("spend_to_date") > F.col("budget")).alias("over_budget"))

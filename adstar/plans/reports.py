@@ -219,3 +219,9 @@ def budget_exhaustion(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day each overspending campaign first passed its budget, and by how much."""
     data = inputs(spark, source_dir)
     return kpis.budget_exhaustion_from_daily(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)
+
+
+def advertiser_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily spend to date of each advertiser against its campaigns' summed budgets."""
+    data = inputs(spark, source_dir)
+    return kpis.advertiser_budget_pacing(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)
