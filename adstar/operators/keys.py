@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adstar.functions.columns import ntz_literal
 from adstar.session import stage
 
 
@@ -50,7 +51,7 @@ def assign_keys(new_rows: DataFrame, current_max_id: int | None, order_by: list[
     numbered = positions(new_rows, order_by)
     return (numbered
             .withColumn(id_column, (F.lit(base) + F.col("position")).cast("bigint"))
-            .withColumn("created_at", F.coalesce(F.col("created_at"), F.lit(now).cast("timestamp_ntz")))
+            .withColumn("created_at", F.coalesce(F.col("created_at"), ntz_literal(now)))
             .drop("position"))
 
 
