@@ -6,10 +6,11 @@ holding a third of all rows into one task. Instead every row gets a 64-bit seede
 hash as its score, and the ``k`` lowest scores of a group are found by narrowing
 histograms: the two leading 16-bit digits of the score are examined in turn; at
 each digit the rows still in question are counted per (group, digit value), a
-running count over at most 65,536 buckets per group finds the bucket where the
-quota is reached, rows in lower buckets are taken, and only the boundary bucket
-goes on. Every shuffle is keyed on (group, bucket), so a hot group is spread over
-up to 65,536 keys. After two digits a group's boundary bucket holds about
+running count over at most 65,536 buckets per group finds the threshold bucket
+where the quota is reached, rows in lower buckets are taken, and only the
+threshold bucket goes on. The thresholds (one row per group) are broadcast when
+their count allows; otherwise rows are joined on (group, bucket), so a hot group
+is spread over up to 65,536 keys. After two digits a group's boundary bucket holds about
 ``n / 2**32`` rows (a few hundred for a trillion-row group), which are ranked
 exactly by (score, id).
 """
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import plus_seconds
+from adstar.operators.events import BROADCAST_CAMPAIGN_ROWS, bounded_broadcast
 from adstar.session import stage
 
 DIGIT_BITS = 16
@@ -42,21 +44,50 @@ def _histogram(candidates: DataFrame, group: str, level: int, score: str) -> Dat
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _split(hist: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
-    """Buckets taken whole, and each group's boundary bucket with what it still needs.
+def _running(hist: DataFrame, group: str) -> DataFrame:
+    """``hist`` with the running count ``upto`` and the count ``before`` each bucket.
 
-    ``hist`` holds ``group, bucket, n, need``; the running count spans at most
-    65,536 buckets of one group, so the window is bounded whatever the group size.
+    The window spans at most 65,536 buckets of one group, whatever the group size.
     """
     running = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))
-    whole = hist.where(F.col("upto") <= F.col("need")).select(group, "bucket")
-    boundary = (hist.where((F.col("before") < F.col("need")) & (F.col("upto") > F.col("need")))
-                .select(group, "bucket", (F.col("need") - F.col("before")).alias("need")))
-    return whole, boundary
+    return hist.withColumn("upto", F.sum("n").over(running)).withColumn("before", F.col("upto") - F.col("n"))
 
 
-def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota: DataFrame) -> DataFrame:
+def _level(rows: DataFrame, group: str, score: str, level: int, hist: DataFrame,
+           max_broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` at one digit: rows taken outright, and the boundary candidates.
+
+    ``hist`` holds ``group, bucket, n, need``. Each group's threshold is the bucket
+    where its running count reaches the quota: lower buckets are taken, and the
+    threshold bucket's rows go on with what the group still needs. When the
+    threshold table (one row per group) is small enough to broadcast, rows meet
+    it in a broadcast join; otherwise rows are joined on (group, bucket), which
+    spreads a hot group over its buckets.
+    """
+    ranked = _running(hist, group)
+    bucket = digit(F.col(score), level)
+    thresholds = (ranked.where(F.col("upto") >= F.col("need"))
+                  .groupBy(group)
+                  .agg(F.min_by(F.struct(F.col("bucket").alias("t"), (F.col("need") - F.col("before")).alias("rest")),
+                                F.col("bucket")).alias("x"))
+                  .select(group, F.col("x.t").alias("t"), F.col("x.rest").alias("rest")))
+    small, broadcast = bounded_broadcast(thresholds, max_broadcast_rows)
+    base = rows.drop("need")
+    if broadcast:
+        joined = base.join(small, group, "inner")
+        taken = joined.where(bucket < F.col("t")).drop("t", "rest")
+        boundary = joined.where(bucket == F.col("t")).withColumnRenamed("rest", "need").drop("t")
+        return taken, boundary
+    whole = ranked.where(F.col("upto") < F.col("need")).select(group, "bucket")
+    edge = thresholds.select(group, F.col("t").alias("bucket"), F.col("rest").alias("need"))
+    keyed = base.withColumn("bucket", bucket)
+    taken = keyed.join(whole, [group, "bucket"], "left_semi").drop("bucket")
+    boundary = keyed.join(edge, [group, "bucket"], "inner").drop("bucket")
+    return taken, boundary
+
+
+def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota: DataFrame,
+                       max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS) -> DataFrame:
     """Rows of ``rows`` among the ``k`` lowest ``(score, tie)`` of their group.
 
     ``quota`` holds ``group, k``; groups absent from it or with ``k <= 0`` get no rows.
@@ -65,27 +96,19 @@ def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota:
     """
     need = quota.where(F.col("k") > 0).select(group, F.col("k").alias("need"))
     hist = _histogram(rows, group, 0, score).join(need, group, "inner")
-    return _lowest_k(rows, group, score, tie, hist)
+    return _lowest_k(rows, group, score, tie, hist, max_broadcast_rows)
 
 
-def _lowest_k(rows: DataFrame, group: str, score: str, tie: str, hist0: DataFrame) -> DataFrame:
-    whole0, boundary0 = _split(hist0, group)
-    bucket0 = digit(F.col(score), 0)
-    taken0 = rows.join(whole0, (rows[group] == whole0[group]) & (bucket0 == whole0["bucket"]), "left_semi")
-    # Rows of each group's boundary bucket: about n / 65,536 of a group's n rows.
-    candidates = stage(
-        rows.withColumn("bucket", bucket0).join(boundary0, [group, "bucket"], "inner").drop("bucket"),
-        "sample-boundary")
+def _lowest_k(rows: DataFrame, group: str, score: str, tie: str, hist0: DataFrame,
+              max_broadcast_rows: int) -> DataFrame:
+    taken0, boundary0 = _level(rows, group, score, 0, hist0, max_broadcast_rows)
+    # Rows of each group's threshold bucket: about n / 65,536 of a group's n rows.
+    candidates = stage(boundary0, "sample-boundary")
     hist1 = _histogram(candidates, group, 1, score).join(
         candidates.select(group, "need").distinct(), group, "inner")
-    whole1, boundary1 = _split(hist1, group)
-    bucket1 = digit(F.col(score), 1)
-    taken1 = (candidates.join(whole1, (candidates[group] == whole1[group]) & (bucket1 == whole1["bucket"]),
-                              "left_semi").drop("need"))
-    # What is left of each group is its boundary bucket after two digits: about
+    taken1, rest = _level(candidates, group, score, 1, hist1, max_broadcast_rows)
+    # What is left of each group is its threshold bucket after two digits: about
     # n / 2**32 rows, ranked exactly.
-    rest = (candidates.drop("need").withColumn("bucket", bucket1)
-            .join(boundary1, [group, "bucket"], "inner").drop("bucket"))
     by_score = Window.partitionBy(group).orderBy(score, tie)
     last = (rest.withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= F.col("need")).drop("rank", "need"))
@@ -93,7 +116,8 @@ def _lowest_k(rows: DataFrame, group: str, score: str, tie: str, hist0: DataFram
 
 
 def stratified_sample(rows: DataFrame, group: str, ratio: float, seed: int, id_column: str = "id",
-                      groups: DataFrame | None = None) -> DataFrame:
+                      groups: DataFrame | None = None,
+                      max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS) -> DataFrame:
     """Exactly ``floor(n * ratio)`` distinct rows per group, chosen by a seeded hash.
 
     ``rows`` must hold one row per ``id_column``. ``groups`` optionally lists the
@@ -112,7 +136,8 @@ def stratified_sample(rows: DataFrame, group: str, ratio: float, seed: int, id_c
              .where(F.col("need") > 0))
     if groups is not None:
         quota = quota.join(groups.distinct(), group, "inner")
-    return _lowest_k(scored, group, "score", id_column, hist.join(quota, group, "inner")).drop("score")
+    hist = hist.join(quota, group, "inner")
+    return _lowest_k(scored, group, "score", id_column, hist, max_broadcast_rows).drop("score")
 
 
 def click_stand_ins(impressions: DataFrame, ratio: float, seed: int,

@@ -33,6 +33,14 @@ def test_matches_brute_force_with_a_hot_group(spark, ratio):
     assert got == brute_force(df, ratio, 7)
 
 
+@pytest.mark.parametrize("ratio", [0.1, 0.5])
+def test_keyed_path_matches_brute_force(spark, ratio):
+    """With no broadcast allowed, rows meet the thresholds on (group, bucket) keys."""
+    df = events(spark, {1: 20000, 2: 100, 3: 9, 4: 1})
+    got = stratified_sample(df, "campaign_id", ratio, 7, max_broadcast_rows=0).select("id")
+    assert sorted(r[0] for r in got.collect()) == brute_force(df, ratio, 7)
+
+
 def test_quota_is_exact_and_independent_of_partitioning(spark):
     df = events(spark, {1: 5000, 2: 333, 3: 29})
     a = stratified_sample(df, "campaign_id", 0.29, 11).select("id", "campaign_id")
