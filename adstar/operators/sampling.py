@@ -4,15 +4,15 @@ A stratified sample takes exactly ``floor(n * ratio)`` rows of each group of ``n
 rows, without replacement. Sorting each group by a random key would put a group
 holding a third of all rows into one task. Instead every row gets a 64-bit seeded
 hash as its score, and the ``k`` lowest scores of a group are found by narrowing
-histograms: the two leading 16-bit digits of the score are examined in turn; at
-each digit the rows still in question are counted per (group, digit value), a
-running count over at most 65,536 buckets per group finds the threshold bucket
-where the quota is reached, rows in lower buckets are taken, and only the
-threshold bucket goes on. The thresholds (one row per group) are broadcast when
-their count allows; otherwise rows are joined on (group, bucket), so a hot group
-is spread over up to 65,536 keys. After two digits a group's boundary bucket holds about
-``n / 2**32`` rows (a few hundred for a trillion-row group), which are ranked
-exactly by (score, id).
+histograms: the two leading digits of the score (10 and 16 bits) are examined
+in turn; at each digit the rows still in question are counted per (group, digit
+value), a running count over at most 1,024 or 65,536 buckets per group finds the
+threshold bucket where the quota is reached, rows in lower buckets are taken,
+and only the threshold bucket goes on. The thresholds (one row per group) are
+broadcast when their count allows; otherwise rows are joined on (group, bucket),
+so a hot group is spread over up to 1,024 keys. After two digits a group's
+threshold bucket holds about ``n / 2**26`` rows, which are ranked exactly by
+(score, id).
 """
 
 from __future__ import annotations
@@ -26,16 +26,20 @@ from adstar.functions.columns import plus_seconds
 from adstar.operators.events import BROADCAST_CAMPAIGN_ROWS, bounded_broadcast
 from adstar.session import stage
 
-DIGIT_BITS = 16
-DIGIT_MASK = (1 << DIGIT_BITS) - 1
+# Widths of the two leading digits of the 64-bit score that are examined. The
+# first is narrow, so its histogram has at most 1,024 buckets per group and
+# collapses map-side; after both, a group's threshold bucket holds about
+# n / 2**26 of its n rows (some 15,000 for a trillion-row group).
+LEVEL_BITS = (10, 16)
 
 
 def digit(score: Column, level: int) -> Column:
     """Digit ``level`` (0 = most significant) of a signed 64-bit score, in score order."""
-    shift = 64 - DIGIT_BITS * (level + 1)
+    width = LEVEL_BITS[level]
+    shift = 64 - sum(LEVEL_BITS[:level]) - width
     if level == 0:
         return F.shiftright(score, shift)
-    return F.shiftright(score, shift).bitwiseAND(F.lit(DIGIT_MASK))
+    return F.shiftright(score, shift).bitwiseAND(F.lit((1 << width) - 1))
 
 
 def _histogram(candidates: DataFrame, group: str, level: int, score: str) -> DataFrame:
@@ -66,11 +70,14 @@ def _level(rows: DataFrame, group: str, score: str, level: int, hist: DataFrame,
     """
     ranked = _running(hist, group)
     bucket = digit(F.col(score), level)
-    thresholds = (ranked.where(F.col("upto") >= F.col("need"))
-                  .groupBy(group)
-                  .agg(F.min_by(F.struct(F.col("bucket").alias("t"), (F.col("need") - F.col("before")).alias("rest")),
-                                F.col("bucket")).alias("x"))
-                  .select(group, F.col("x.t").alias("t"), F.col("x.rest").alias("rest")))
+    # One row per group, staged so the histogram behind it is computed once.
+    thresholds = stage(ranked.where(F.col("upto") >= F.col("need"))
+                       .groupBy(group)
+                       .agg(F.min_by(F.struct(F.col("bucket").alias("t"),
+                                              (F.col("need") - F.col("before")).alias("rest")),
+                                     F.col("bucket")).alias("x"))
+                       .select(group, F.col("x.t").alias("t"), F.col("x.rest").alias("rest")),
+                       f"sample-thresholds-{level}")
     small, broadcast = bounded_broadcast(thresholds, max_broadcast_rows)
     base = rows.drop("need")
     if broadcast:
@@ -102,13 +109,13 @@ def lowest_k_per_group(rows: DataFrame, group: str, score: str, tie: str, quota:
 def _lowest_k(rows: DataFrame, group: str, score: str, tie: str, hist0: DataFrame,
               max_broadcast_rows: int) -> DataFrame:
     taken0, boundary0 = _level(rows, group, score, 0, hist0, max_broadcast_rows)
-    # Rows of each group's threshold bucket: about n / 65,536 of a group's n rows.
+    # Rows of each group's threshold bucket: about n / 1,024 of a group's n rows.
     candidates = stage(boundary0, "sample-boundary")
     hist1 = _histogram(candidates, group, 1, score).join(
         candidates.select(group, "need").distinct(), group, "inner")
     taken1, rest = _level(candidates, group, score, 1, hist1, max_broadcast_rows)
     # What is left of each group is its threshold bucket after two digits: about
-    # n / 2**32 rows, ranked exactly.
+    # n / 2**26 rows, ranked exactly.
     by_score = Window.partitionBy(group).orderBy(score, tie)
     last = (rest.withColumn("rank", F.row_number().over(by_score))
             .where(F.col("rank") <= F.col("need")).drop("rank", "need"))
