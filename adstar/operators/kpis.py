@@ -349,3 +349,23 @@ def advertiser_budget_pacing(daily_clicks: DataFrame, daily_impressions: DataFra
     return rows.select("advertiser_id", "day", "impressions", "clicks", "spend", "spend_to_date", "budget",
                        percent("spend_to_date", "budget").alias("budget_used_pct"),
                        (F.col("spend_to_date") > F.col("budget")).alias("over_budget"))
+
+
+def flight_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Budget used to date against the share of the flight elapsed, per campaign and day.
+
+    Only campaigns with a usable flight (both dates set, start not after end)
+    appear. The elapsed share counts flight days up to and including the day,
+    clamped to 0 before the start and to 100% after the end; a campaign is ahead
+    of its flight when its budget used to date exceeds that share.
+    """
+    pacing = daily_spend_pacing(daily_clicks, daily_impressions, campaign)
+    flights = (campaign.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+                              & (F.col("start_date") <= F.col("end_date")))
+               .select(F.col("id").alias("campaign_id"), "start_date", "end_date"))
+    length = F.datediff("end_date", "start_date") + 1
+    elapsed = F.least(F.greatest(F.datediff("day", "start_date") + 1, F.lit(0)), length)
+    return (pacing.join(flights, "campaign_id", "inner")
+            .select("campaign_id", "day", "spend_to_date", "budget_used_pct",
+                    (elapsed.cast("double") / length.cast("double") * 100).alias("flight_elapsed_pct"))
+            .withColumn("ahead_of_flight", F.col("budget_used_pct") > F.col("flight_elapsed_pct")))

@@ -225,3 +225,9 @@ def advertiser_budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily spend to date of each advertiser against its campaigns' summed budgets."""
     data = inputs(spark, source_dir)
     return kpis.advertiser_budget_pacing(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)
+
+
+def flight_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign and day: budget used to date against the share of the flight elapsed."""
+    data = inputs(spark, source_dir)
+    return kpis.flight_pacing(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)

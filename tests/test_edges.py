@@ -206,3 +206,12 @@ def test_calendar_with_hourly_steps(spark):
         (datetime(2027, 1, 1, 2), 2027, 1, 1, 4)]
     with pytest.raises(ValueError):
         time_dimension(spark, step=timedelta(0))
+
+
+def test_flight_pacing_only_for_usable_flights(spark, edge):
+    got = rows(reports.flight_pacing(spark, edge), "campaign_id", "day")
+    # campaign 1 flies on 2024-01-30 only; 2 has no flight and 3 a reversed one
+    assert [(r[0], r[1], r[2], r[3], r[4], r[5]) for r in got] == [
+        (1, D(2024, 1, 30), Decimal("1.10"), 27.500000000000004, 100.0, False),
+        (1, D(2024, 1, 31), Decimal("5.50"), 137.5, 100.0, True),
+        (1, D(2024, 2, 1), Decimal("5.50"), 137.5, 100.0, True)]
