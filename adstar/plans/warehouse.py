@@ -31,7 +31,7 @@ from adstar.operators import campaigns as camp
 from adstar.operators.calendar import time_dimension
 from adstar.operators.events import campaign_keys, daily_counts, valid_events
 from adstar.operators.facts import time_ordered_fact_rows
-from adstar.session import checkpoint_dir, stage, table_path
+from adstar.session import checkpoint_dir, staged, table_path
 from adstar.sources import tables
 
 FACTS = {"impressions": "fact_impressions", "clicks": "fact_clicks"}
@@ -256,17 +256,19 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
     # The new events of each log are found once and staged in the shared
     # checkpoint folder: the anti-join against stored ids is the costly step, and
     # both the rollups and the facts below read its result.
-    new = {kind: stage(new_events(wh, kind, events, keys), f"new-{kind}") for kind, events in logs.items()}
-    rewritten = {}
-    for kind, events in logs.items():
-        months = touched_months(new[kind])
-        rewritten[ROLLUPS[kind]] = months
-        if months:
-            rollup = ROLLUPS[kind]
-            counts = daily_counts(events.where(month_range(months)), keys, schemas.COUNT_COLUMN[rollup])
-            wh.write_rollup(counts, rollup, mode="overwrite")
-    for kind in logs:
-        rows, in_order = time_ordered_fact_rows(new[kind], campaigns, kind, keep_source_id=True)
-        wh.write_fact(rows, FACTS[kind], in_order=in_order)
+    with staged(new_events(wh, "impressions", impressions, keys), "new-impressions") as new_impressions, \
+            staged(new_events(wh, "clicks", clicks, keys), "new-clicks") as new_clicks:
+        new = {"impressions": new_impressions, "clicks": new_clicks}
+        rewritten = {}
+        for kind, events in logs.items():
+            months = touched_months(new[kind])
+            rewritten[ROLLUPS[kind]] = months
+            if months:
+                rollup = ROLLUPS[kind]
+                counts = daily_counts(events.where(month_range(months)), keys, schemas.COUNT_COLUMN[rollup])
+                wh.write_rollup(counts, rollup, mode="overwrite")
+        for kind in logs:
+            rows, in_order = time_ordered_fact_rows(new[kind], campaigns, kind, keep_source_id=True)
+            wh.write_fact(rows, FACTS[kind], in_order=in_order)
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     return rewritten

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,6 +102,23 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}"
 
 
+@contextmanager
+def staged(df: DataFrame, label: str):
+    """:func:`stage` for results used only inside the ``with`` block.
+
+    The folder was made by this call, so it is removed again when the block ends.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, f"stage-{label}")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
 
