@@ -142,8 +142,17 @@ def fact_cutoff(wh: Warehouse, table: str) -> datetime | None:
 
 
 def rollup_cutoff(wh: Warehouse, table: str) -> datetime | None:
-    """Midnight after the latest stored rollup day; None for a missing or empty table."""
-    latest = wh.read(table).agg(F.max("created_at")).first()[0]
+    """Midnight after the latest stored rollup day; None for a missing or empty table.
+
+    The latest day lies in the latest month partition, so only that partition is
+    read, however many months the rollup holds.
+    """
+    months = tables.stored_months(wh.spark, wh.path(table))
+    latest = None
+    for month in reversed(months):
+        latest = wh.read(table, months=[month]).agg(F.max("created_at")).first()[0]
+        if latest is not None:
+            break
     return None if latest is None else datetime.combine(latest + timedelta(days=1), time())
 
 

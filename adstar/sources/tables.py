@@ -82,6 +82,21 @@ def write_rollup(rollup: DataFrame, path: str, mode: str = "append") -> None:
     writer.parquet(path)
 
 
+def stored_months(spark: SparkSession, path: str) -> list[int]:
+    """The ``yyyymm`` partitions present under a rollup path (driver-side listing)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    months = []
+    for status in fs.listStatus(hadoop_path):
+        name = str(status.getPath().getName())
+        if status.isDirectory() and name.startswith("yyyymm="):
+            months.append(int(name.split("=", 1)[1]))
+    return sorted(months)
+
+
 def read_rollup(spark: SparkSession, path: str, schema: StructType,
                 months: list[int] | None = None) -> DataFrame:
     """Read a month-partitioned rollup without its partition column.
