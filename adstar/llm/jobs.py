@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm import language, neardup, quality, sentencepieces, sharding, token_files
+from adstar.llm import decontaminate, language, neardup, pii, quality, sentencepieces, sharding, suffixes, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,31 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = sentencepieces.encode_texts(table(spark, folder, "documents"), sentencepieces.model_path())
     return encoded.select("doc_id", "n_tokens", F.sha2(F.col("ids_text").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii.personal_data(table(spark, folder, "documents"))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of the labelled documents that are not held out."""
+    return docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, folder, "documents")
+    grammar = toxicity.learn(labelled_documents(docs, table(spark, folder, "labels")))
+    return (docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), grammar).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, with the items."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return suffixes.shared_passages(table(spark, folder, "documents"))

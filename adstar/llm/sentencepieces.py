@@ -20,6 +20,7 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -173,3 +174,16 @@ def encode_texts(docs: DataFrame, path: str, id_column: str = "doc_id") -> DataF
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, "text").mapInPandas(
         run, f"`{id_column}` {kind}, n_tokens long, ids_text string, decoded string")
+
+
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id, n_tokens, ids, restored``: ids of every whole text, and whether decoding them restores it."""
+    def run(batches):
+        pieces = codec(path)
+        for batch in in_slices(batches):
+            found = [pieces.digest(t) for t in batch["text"]]
+            ids = [np.array(f[1].split(","), np.int32) if f[0] else np.zeros(0, np.int32) for f in found]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [f[0] for f in found], "ids": ids,
+                                "restored": [f[2] == t for f, t in zip(found, batch["text"])]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids array<int>, restored boolean")
