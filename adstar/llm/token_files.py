@@ -37,6 +37,8 @@ MAGIC = b"DACB"
 RANK_STEP = 512
 #: Blocks in a file; a block has the ids of about 4 million characters, or of one longer document.
 BLOCKS_PER_FILE = 16
+#: Words in each of the two generations of remembered ids (about 150 MB each); encoding a word is costly.
+KEPT_WORDS = 700_000
 
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -49,7 +51,7 @@ class WordEncoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         self.words = WordTable(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), KEPT_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
