@@ -89,6 +89,7 @@ def neighbours(suffixes: DataFrame) -> DataFrame:
         for found in compare(batches):
             yield found.reindex(columns=names).astype("Int64")
 
+    suffixes = stage(suffixes, "suffixes")  # the range is sampled first, which would run the plan twice
     found = stage(suffixes.repartitionByRange(*columns).sortWithinPartitions(*columns).mapInPandas(
         shaped, "doc_id long, at long, other_id long, other_at long, first long, second long, part long, last long"), "neighbours")
     order = Window.orderBy("part", "last")  # two rows for each part
