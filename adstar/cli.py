@@ -22,25 +22,34 @@ from adstar.session import build_session
 from adstar.sources.extracts import extract_path, read_sources
 
 
+def print_rows(df) -> None:
+    """Print all rows in full, separated by tabs; the driver holds one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if value is None else str(value) for value in row))
+
+
 def stats(spark, source_dir: str) -> None:
     s = read_sources(spark, source_dir)
-    kpis.stats_summary(s.advertiser, s.campaign, s.impressions, s.clicks).show(truncate=False)
+    print_rows(kpis.stats_summary(s.advertiser, s.campaign, s.impressions, s.clicks))
     per_campaign = kpis.campaign_stats(
         s.campaign, s.advertiser,
         ev.campaign_counts(s.impressions, "impressions", require_time=False),
         ev.campaign_counts(s.clicks, "clicks", require_time=False))
-    per_campaign.show(n=1000, truncate=40)
+    print_rows(per_campaign)
 
 
 def load(spark, source_dir: str, warehouse_dir: str) -> None:
     s = read_sources(spark, source_dir)
     wh = Warehouse(spark, warehouse_dir)
     wh.create_tables()
+    if wh.read("time_dimension").isEmpty():
+        wh.write_calendar()
     current = camp.current_campaigns(s.campaign, s.campaign_updates)
     load_campaign_dimension(wh, current)
     for kind, events in (("impressions", s.impressions), ("clicks", s.clicks)):
-        load_fact(wh, kind, events, s.campaign)
-        load_daily(wh, kind, events, s.campaign)
+        load_fact(wh, kind, events, current)
+        load_daily(wh, kind, events, current)
     wh.row_counts().show()
 
 

@@ -51,12 +51,15 @@ def current_campaigns(campaign: DataFrame, campaign_updates: DataFrame | None =
 def history(campaign: DataFrame, campaign_updates: DataFrame) -> DataFrame:
     """Version history: each distinct version with the time its successor took over.
 
+    A row that both extracts hold unchanged is one version.
+
     ``valid_to`` is the next version's ``updated_at`` (NULL for the latest) and
     ``is_current`` marks the latest version of each id.
     """
     by_id = Window.partitionBy("id").orderBy(
         F.col("updated_at").asc_nulls_first(), F.col("source_rank").asc())
-    ordered = versions(campaign, campaign_updates)
+    ordered = (versions(campaign, campaign_updates)
+               .groupBy(*CAMPAIGN_COLUMNS).agg(F.max("source_rank").alias("source_rank")))
     return (ordered
             .withColumn("valid_to", F.lead("updated_at").over(by_id))
             .withColumn("is_current", F.lead("source_rank").over(by_id).isNull())

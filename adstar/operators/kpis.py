@@ -357,7 +357,8 @@ def flight_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame, campaig
     Only campaigns with a usable flight (both dates set, start not after end)
     appear. The elapsed share counts flight days up to and including the day,
     clamped to 0 before the start and to 100% after the end; a campaign is ahead
-    of its flight when its budget used to date exceeds that share.
+    of its flight when its budget used to date exceeds that share, or when it has
+    spent anything without a budget.
     """
     pacing = daily_spend_pacing(daily_clicks, daily_impressions, campaign)
     flights = (campaign.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
@@ -368,4 +369,5 @@ def flight_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame, campaig
     return (pacing.join(flights, "campaign_id", "inner")
             .select("campaign_id", "day", "spend_to_date", "budget_used_pct",
                     (elapsed.cast("double") / length.cast("double") * 100).alias("flight_elapsed_pct"))
-            .withColumn("ahead_of_flight", F.col("budget_used_pct") > F.col("flight_elapsed_pct")))
+            .withColumn("ahead_of_flight", F.coalesce(F.col("budget_used_pct") > F.col("flight_elapsed_pct"),
+                                                      F.col("spend_to_date") > 0)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import day_of, ntz_literal
+from adstar.operators.events import bounded_broadcast
 from adstar.schemas import MAX_NAME_LENGTH
 
 
@@ -152,19 +153,16 @@ def staging(table: DataFrame, table_name: str, rejected: DataFrame) -> DataFrame
 def orphan_events(events: DataFrame, campaign_keys: DataFrame, table_name: str) -> DataFrame:
     """Events the loads drop, per reason and day, as distinct ids.
 
-    First matching reason wins: null_time, null_campaign, unknown_campaign.
-    Events are counted per (campaign, day) first, so the campaign check joins
-    aggregated rows only.
+    First matching reason wins: null_time, null_campaign, unknown_campaign. Valid
+    events are left out before any id is shuffled for its distinct count.
     """
-    per_group = (events.groupBy("campaign_id", day_of("created_at").alias("day"))
-                 .agg(F.count_distinct("id").alias("events")))
-    flagged = per_group.join(campaign_keys.withColumn("is_known", F.lit(True)), "campaign_id", "left")
-    reason = (F.when(F.col("day").isNull(), "null_time")
+    keys, _ = bounded_broadcast(campaign_keys.withColumn("is_known", F.lit(True)))
+    reason = (F.when(F.col("created_at").isNull(), "null_time")
               .when(F.col("campaign_id").isNull(), "null_campaign")
               .when(F.col("is_known").isNull(), "unknown_campaign"))
-    return (flagged.withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .groupBy("reason", "day").agg(F.sum("events").alias("events"))
+    return (events.join(keys, "campaign_id", "left")
+            .withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .groupBy("reason", day_of("created_at").alias("day")).agg(F.count_distinct("id").alias("events"))
             .select(F.lit(table_name).alias("table_name"), "reason", "day", "events"))
 
 

@@ -18,6 +18,7 @@ f AS (SELECT *, datediff('day', start_date, end_date) + 1 AS len,
 SELECT campaign_id, day, spend_to_date,
        CASE WHEN budget = 0 THEN NULL ELSE CAST(spend_to_date AS DOUBLE) / CAST(budget AS DOUBLE) * 100 END AS budget_used_pct,
        CAST(elapsed AS DOUBLE) / CAST(len AS DOUBLE) * 100 AS flight_elapsed_pct,
-       (CASE WHEN budget = 0 THEN NULL ELSE CAST(spend_to_date AS DOUBLE) / CAST(budget AS DOUBLE) * 100 END)
-         > CAST(elapsed AS DOUBLE) / CAST(len AS DOUBLE) * 100 AS ahead_of_flight
+       CASE WHEN budget = 0 THEN spend_to_date > 0
+            ELSE CAST(spend_to_date AS DOUBLE) / CAST(budget AS DOUBLE) > CAST(elapsed AS DOUBLE) / CAST(len AS DOUBLE)
+       END AS ahead_of_flight
 FROM f

@@ -17,7 +17,7 @@ from adstar.functions.columns import ntz_literal
 from adstar.operators import quality
 from adstar.operators.events import campaign_keys, daily_counts
 from adstar.plans.common import inputs
-from adstar.plans.warehouse import Warehouse, full_load
+from adstar.plans.warehouse import ROLLUPS, Warehouse, full_load
 from adstar.session import job_folder, table_path
 from adstar.sources import tables
 from adstar.sources.extracts import extract_path, read_extract
@@ -36,14 +36,24 @@ def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.row_counts()
 
 
+def _stored_rollup(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """Store one rollup, without the other tables, and read it back."""
+    s = inputs(spark, source_dir).sources
+    rollup = ROLLUPS[kind]
+    wh = Warehouse(spark, job_folder(spark, f"{rollup}_report"))
+    counts = daily_counts(getattr(s, kind), campaign_keys(s.campaign), schemas.COUNT_COLUMN[rollup])
+    wh.write_rollup(counts, rollup)
+    return wh.read(rollup)
+
+
 def daily_impressions_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The impression rollup as stored by the full load, read back without ``yyyymm``."""
-    return _loaded(spark, source_dir, "daily_impressions_report").read("daily_impressions")
+    """The impression rollup as a full load stores it, read back without ``yyyymm``."""
+    return _stored_rollup(spark, source_dir, "impressions")
 
 
 def daily_clicks_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The click rollup as stored by the full load, read back without ``yyyymm``."""
-    return _loaded(spark, source_dir, "daily_clicks_report").read("daily_clicks")
+    """The click rollup as a full load stores it, read back without ``yyyymm``."""
+    return _stored_rollup(spark, source_dir, "clicks")
 
 
 def partition_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -12,8 +12,9 @@ reader skips older row groups.
 
 *The lossless refresh* converges on a full load however the input is split: facts
 keep the source event id and take only ids not yet stored; every month partition
-of a rollup touched by new events is recomputed in full and replaced; the campaign
-dimension is overwritten with each campaign's latest version. Rollups are written
+of a rollup touched by new events is counted again from the facts and replaced; the
+campaign dimension is overwritten with each campaign's latest version. All loads store
+the source id, so they can take turns on one warehouse. Rollups are written
 before facts, so a run interrupted between the two is completed by the next run
 (the events are still new, so the same months are rewritten again).
 """
@@ -111,8 +112,8 @@ class Warehouse:
         else:
             tables.write_ordered(rows, self.path(table), ORDER_KEYS[table], mode)
 
-    def write_rollup(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        tables.write_rollup(schemas.conform(rows, schemas.WAREHOUSE[table]), self.path(table), mode)
+    def write_rollup(self, rows: DataFrame, table: str, mode: str = "append", all_months: bool = False) -> None:
+        tables.write_rollup(schemas.conform(rows, schemas.WAREHOUSE[table]), self.path(table), mode, all_months)
 
     def write_dimension(self, rows: DataFrame, mode: str = "append") -> None:
         tables.write_ordered(schemas.conform(rows, schemas.CAMPAIGN_DIMENSION), self.path("campaign_dimension"),
@@ -181,7 +182,7 @@ def load_fact(wh: Warehouse, kind: str, events: DataFrame, campaigns: DataFrame)
     """Append the ``kind`` fact rows after the stored cutoff; returns the cutoff used."""
     table = FACTS[kind]
     cutoff = fact_cutoff(wh, table)
-    rows, in_order = time_ordered_fact_rows(after(events, cutoff), campaigns, kind)
+    rows, in_order = time_ordered_fact_rows(after(events, cutoff), campaigns, kind, keep_source_id=True)
     wh.write_fact(rows, table, in_order=in_order)
     return cutoff
 
@@ -208,8 +209,7 @@ def rollup_from_fact(fact: DataFrame, count_column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(count_column)))
 
 
-def full_load(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame,
-              keep_source_id: bool = False) -> None:
+def full_load(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame) -> None:
     """Load the whole star schema from the extracts, replacing what is stored.
 
     Facts are written first and each rollup is counted from its stored fact (two
@@ -220,24 +220,23 @@ def full_load(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, click
     wh.write_calendar()
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     for kind, events in (("impressions", impressions), ("clicks", clicks)):
-        rows, in_order = time_ordered_fact_rows(events, campaigns, kind, keep_source_id)
+        rows, in_order = time_ordered_fact_rows(events, campaigns, kind, keep_source_id=True)
         wh.write_fact(rows, FACTS[kind], mode="overwrite", in_order=in_order)
         rollup = ROLLUPS[kind]
         wh.write_rollup(rollup_from_fact(wh.read(FACTS[kind]), schemas.COUNT_COLUMN[rollup]),
-                        rollup, mode="overwrite")
+                        rollup, mode="overwrite", all_months=True)
 
 
 # -- lossless refresh ----------------------------------------------------------
 
-def month_range(months: list[int]):
-    """A pushable predicate on ``created_at`` covering whole ``yyyymm`` months."""
-    condition = None
+def month_range(months: list[int], column: str = "created_at"):
+    """A pushable predicate on ``column`` covering whole ``yyyymm`` months."""
+    condition = F.lit(False)
     for m in months:
         first = date(m // 100, m % 100, 1)
         nxt = date(first.year + (first.month == 12), first.month % 12 + 1, 1)
-        part = ((F.col("created_at") >= ntz_literal(datetime.combine(first, time())))
-                & (F.col("created_at") < ntz_literal(datetime.combine(nxt, time()))))
-        condition = part if condition is None else condition | part
+        condition = condition | ((F.col(column) >= ntz_literal(datetime.combine(first, time())))
+                                 & (F.col(column) < ntz_literal(datetime.combine(nxt, time()))))
     return condition
 
 
@@ -247,37 +246,59 @@ def new_events(wh: Warehouse, kind: str, events: DataFrame, keys: DataFrame) ->
     return valid_events(events, keys).join(stored, "id", "left_anti")
 
 
-def touched_months(new: DataFrame) -> list[int]:
+def touched_months(new: DataFrame, column: str = "created_at") -> list[int]:
     """The ``yyyymm`` months of new events (a handful of values)."""
-    rows = new.select(month_key(day_of("created_at")).alias("m")).distinct().collect()
+    rows = new.select(month_key(day_of(column)).alias("m")).distinct().collect()
     return sorted(r["m"] for r in rows)
 
 
+def stale_months(wh: Warehouse, kind: str) -> list[int]:
+    """Months in which the stored rollup doesn't add up to the stored facts.
+
+    That is so after a high-water-mark load that lost counts but not facts, or after
+    a load that stopped between the two.
+    """
+    rollup = ROLLUPS[kind]
+    facts = wh.read(FACTS[kind]).select(month_key(day_of("timestamp")).alias("m"), F.lit(1).alias("n"))
+    counts = wh.read(rollup).select(month_key("created_at").alias("m"), (-F.col(schemas.COUNT_COLUMN[rollup])).alias("n"))
+    rows = facts.unionByName(counts).groupBy("m").agg(F.sum("n").alias("n")).where("n <> 0").collect()
+    return sorted(r["m"] for r in rows)
+
+
+def recount_months(wh: Warehouse, kind: str, months: list[int], arriving: DataFrame | None = None) -> None:
+    """Replace the rollup's ``months`` by counts of the stored facts and those about to be stored."""
+    if not months:
+        return
+    facts = wh.read(FACTS[kind]).select("campaign_id", "timestamp")
+    if arriving is not None:
+        facts = facts.unionByName(arriving.select("campaign_id", "timestamp"))
+    rollup = ROLLUPS[kind]
+    counts = rollup_from_fact(facts.where(month_range(months, "timestamp")), schemas.COUNT_COLUMN[rollup])
+    with staged(counts, f"{rollup}-months") as counted:  # it can't be read while it is replaced
+        wh.write_rollup(counted, rollup, mode="overwrite")
+
+
 def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame) -> dict:
     """Lossless incremental refresh; returns the months rewritten per rollup.
 
-    ``campaigns`` holds one current row per known campaign.
+    ``campaigns`` holds one current row per known campaign. The events may be the whole
+    source or only what arrived since the last load: stored facts supply the rest of a
+    month's counts.
     """
     wh.create_tables()
     checkpoint_dir(wh.spark)
+    if wh.read("time_dimension").isEmpty():
+        wh.write_calendar()
     keys = campaign_keys(campaigns)
-    logs = {"impressions": impressions, "clicks": clicks}
-    # The new events of each log are found once and staged in the shared
-    # checkpoint folder: the anti-join against stored ids is the costly step, and
-    # both the rollups and the facts below read its result.
-    with staged(new_events(wh, "impressions", impressions, keys), "new-impressions") as new_impressions, \
-            staged(new_events(wh, "clicks", clicks, keys), "new-clicks") as new_clicks:
-        new = {"impressions": new_impressions, "clicks": new_clicks}
-        rewritten = {}
-        for kind, events in logs.items():
-            months = touched_months(new[kind])
+    rewritten = {}
+    for kind, events in (("impressions", impressions), ("clicks", clicks)):
+        # The anti-join against stored ids is the costly step, so its result is staged
+        # in the shared checkpoint folder; the rollup and the fact below both read it.
+        rows, _ = time_ordered_fact_rows(new_events(wh, kind, events, keys), campaigns, kind, keep_source_id=True)
+        with staged(rows, f"new-{kind}") as new:
+            months = sorted({*touched_months(new, "timestamp"), *stale_months(wh, kind)})
+            recount_months(wh, kind, months, new)
             rewritten[ROLLUPS[kind]] = months
-            if months:
-                rollup = ROLLUPS[kind]
-                counts = daily_counts(events.where(month_range(months)), keys, schemas.COUNT_COLUMN[rollup])
-                wh.write_rollup(counts, rollup, mode="overwrite")
-        for kind in logs:
-            rows, in_order = time_ordered_fact_rows(new[kind], campaigns, kind, keep_source_id=True)
-            wh.write_fact(rows, FACTS[kind], in_order=in_order)
+            wh.write_fact(new, FACTS[kind])
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     return rewritten

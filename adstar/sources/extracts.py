@@ -7,6 +7,7 @@ types differ is rejected instead of being silently cast or filled with NULLs.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,13 +54,20 @@ def listing_signature(spark: SparkSession, path: str) -> tuple:
 def read_extract(spark: SparkSession, path: str, schema: StructType, name: str = "") -> DataFrame:
     """Read one extract with ``schema``, rejecting it when the files disagree.
 
-    The stored schema is inferred (a small Spark job) only when the extract's
-    files changed since it was last verified in this process.
+    The stored schema is merged over all files by a small Spark job, and only when the
+    extract's files changed since it was last verified in this process. A file that
+    merely lacks a column is not noticed.
     """
     key = (path, schema.json())
     signature = listing_signature(spark, path)
     if _verified.get(key) != signature:
-        problems = schema_differences(spark.read.parquet(path).schema, schema)
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except PySparkException as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatchError(f"extract {name or path}: its files have different types") from error
+        problems = schema_differences(stored, schema)
         if problems:
             raise SchemaMismatchError(f"extract {name or path}: " + "; ".join(problems))
         _verified[key] = signature

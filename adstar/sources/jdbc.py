@@ -37,6 +37,11 @@ def id_bounds(spark: SparkSession, url: str, table: str,
     return row[0], row[1]
 
 
+def range_end(largest: int) -> int:
+    """Upper bound of the id ranges: behind the largest id, but still a 64-bit number."""
+    return min(largest + 1, 2 ** 63 - 1)
+
+
 def read_table(spark: SparkSession, url: str, table: str, schema: StructType, partitions: int = 8,
                created_after: datetime | None = None,
                properties: dict[str, str] | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def read_table(spark: SparkSession, url: str, table: str, schema: StructType, pa
     reader = _reader(spark, url, properties).option("dbtable", table)
     if lo is not None and hi is not None and hi > lo:
         reader = (reader.option("partitionColumn", "id")
-                  .option("lowerBound", str(lo)).option("upperBound", str(hi + 1))
+                  .option("lowerBound", str(lo)).option("upperBound", str(range_end(hi)))
                   .option("numPartitions", str(partitions)))
     rows = reader.load()
     if created_after is not None:

@@ -12,8 +12,8 @@ Layouts:
   that partition.
 
 Range partitioning spreads one busy hour over several files instead of sending it
-to a single task. Rollups keep the hash partitioning of the aggregate that made
-them, so a month is written by many tasks and needs no extra shuffle.
+to a single task, and so are the months of a rollup that replace stored ones. Counts
+that are appended keep the partitioning of the aggregate that made them.
 """
 
 from __future__ import annotations
@@ -68,17 +68,20 @@ def with_month(rollup: DataFrame) -> DataFrame:
     return rollup.withColumn("yyyymm", month_key("created_at"))
 
 
-def write_rollup(rollup: DataFrame, path: str, mode: str = "append") -> None:
+def write_rollup(rollup: DataFrame, path: str, mode: str = "append", all_months: bool = False) -> None:
     """Store a daily rollup partitioned by month, each file sorted by campaign and day.
 
     ``mode="overwrite"`` replaces only the months present in ``rollup`` (dynamic
-    partition overwrite); other months stay untouched.
+    partition overwrite), and other months stay untouched; with ``all_months`` it replaces
+    the whole table. A month written so has its campaigns and days in order across its files.
     """
-    writer = (with_month(rollup)
-              .sortWithinPartitions("yyyymm", "campaign_id", "created_at")
-              .write.mode(mode).partitionBy("yyyymm"))
+    order = ["yyyymm", "campaign_id", "created_at"]
+    rows = with_month(rollup)
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        rows = rows.repartitionByRange(*order)
+    writer = rows.sortWithinPartitions(*order).write.mode(mode).partitionBy("yyyymm")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "static" if all_months else "dynamic")
     writer.parquet(path)
 
 

@@ -89,7 +89,7 @@ def test_campaign_dimension_load_inserts_only(spark, tmp_path_factory, batches):
 def full_result(spark, tmp_path_factory, full):
     wh = fresh(spark, tmp_path_factory, "fullload")
     current = camp.current_campaigns(full.campaign, full.campaign_updates)
-    full_load(wh, current, full.impressions, full.clicks, keep_source_id=True)
+    full_load(wh, current, full.impressions, full.clicks)
     return wh
 
 
@@ -124,7 +124,7 @@ def test_refresh_completes_an_interrupted_run(spark, tmp_path_factory, batches):
     current = camp.current_campaigns(full.campaign, full.campaign_updates)
     wh = fresh(spark, tmp_path_factory, "interrupted")
     refresh(wh, camp.current_campaigns(first.campaign), first.impressions, first.clicks)
-    # simulate the crash: rollups of the second run written, facts not
+    # as after a crash: rollups of the second run written, facts not
     from adstar.plans import warehouse as w
     from adstar import schemas
     keys = w.campaign_keys(current)

@@ -23,7 +23,7 @@ def source(spark, sf001):
 def expected(spark, source, tmp_path_factory):
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("full") / "wh"))
     current = camp.current_campaigns(source.campaign, source.campaign_updates)
-    full_load(wh, current, source.impressions, source.clicks, keep_source_id=True)
+    full_load(wh, current, source.impressions, source.clicks)
     return wh
 
 
