@@ -61,8 +61,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` of the labelled documents that are not held out."""
-    return docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
+    """``text, toxic`` of a bounded sample of the labelled documents that are not held out."""
+    chosen = toxicity.sampled_labels(labels.where(~held_out()))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,10 +145,9 @@ class Grammar:
         return 1 - harmless
 
 
-def _sample(labelled: DataFrame) -> DataFrame:
-    """A bounded sample of ``text, toxic``, the same for the same rows."""
-    rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
-    order = F.xxhash64("text")
+def sampled_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of a bounded sample, the same for the same rows; small enough to broadcast."""
+    rows, order = labels.select("doc_id", "toxic"), F.xxhash64("doc_id")
     return (rows.where("toxic = 1").orderBy(order).limit(TOXIC_DOCUMENTS)
             .unionByName(rows.where("toxic <> 1").orderBy(order).limit(OTHER_DOCUMENTS)))
 
@@ -179,9 +178,9 @@ def learn(labelled: DataFrame) -> Grammar:
 
     A word beginning counts as an insult if it is in more toxic documents of different origin than
     chance would explain, in at least 2% of them, and in next to none of the others. No labels at all leave the assumed
-    weights and the public list.
+    weights and the public list. ``sampled_labels`` bounds how many documents are read.
     """
-    sample = _sample(labelled)
+    sample = stage(labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic"), "labelled")
     distinct = sample.mapInPandas(_origins, "text string, toxic int, origin long").dropDuplicates(["origin"])
     totals = {bool(r["toxic"]): r["count"] for r in distinct.groupBy((F.col("toxic") == 1).alias("toxic")).count().collect()}
     toxic, other = totals.get(True, 0), totals.get(False, 0)
