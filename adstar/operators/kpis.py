@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from adstar import schemas
 from adstar.functions.columns import (
+    day_of,
     percent,
     percent_or_zero,
     period_start,
     weekday,
     zero_if_null,
 )
-from adstar.operators.events import known
+from adstar.operators.events import known, timed
 
 COST = "decimal(31,2)"
 TOTAL = "decimal(38,2)"
@@ -371,3 +372,25 @@ def flight_pacing(daily_clicks: DataFrame, daily_impressions: DataFrame, campaig
                     (elapsed.cast("double") / length.cast("double") * 100).alias("flight_elapsed_pct"))
             .withColumn("ahead_of_flight", F.coalesce(F.col("budget_used_pct") > F.col("flight_elapsed_pct"),
                                                       F.col("spend_to_date") > 0)))
+
+
+def hourly_spend_curve(impressions: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Per campaign and hour (always 24), the mean share of a day's spend over its flight days.
+
+    A missing flight date leaves that side open. Only days with spend count, and each weighs
+    the same. A campaign has one bid, so shares of spend are shares of impressions.
+    """
+    hourly = (timed(impressions)
+              .groupBy("campaign_id", day_of("created_at").alias("day"), F.hour("created_at").alias("hour"))
+              .agg(F.count_distinct("id").alias("n")))
+    flights = campaign.where(F.col("bid") != 0).select(F.col("id").alias("campaign_id"), "bid", "start_date", "end_date")
+    in_flight = (F.coalesce(F.col("start_date") <= F.col("day"), F.lit(True))
+                 & F.coalesce(F.col("day") <= F.col("end_date"), F.lit(True)))
+    days = (hourly.join(flights, "campaign_id").where(in_flight)
+            .groupBy("campaign_id", "bid", "day")
+            .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("hours")))
+    shown = F.coalesce(F.element_at("hours", F.col("hour")), F.lit(0))
+    return (days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).withColumn("n", shown)
+            .groupBy("campaign_id", "bid", "hour")
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("n").alias("n"), F.avg(F.col("n") / F.col("total")).alias("avg_share"))
+            .select("campaign_id", "hour", "days", (F.col("n") * F.col("bid")).cast(COST).alias("spend"), "avg_share"))

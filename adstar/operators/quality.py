@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import day_of, ntz_literal
@@ -63,6 +63,14 @@ def name_too_long():
     return F.char_length("name") > MAX_NAME_LENGTH
 
 
+def accepted_values(table: DataFrame) -> Column:
+    """Whether a row has the values that its source table requires, and a name of legal length."""
+    required = [F.col(c).isNotNull() for c in ("id", "name", "bid", "budget") if c in table.columns]
+    if "name" in table.columns:
+        required.append(F.coalesce(~name_too_long(), F.lit(False)))
+    return reduce(Column.__and__, required)
+
+
 def constraint_violations(advertiser: DataFrame, campaign: DataFrame,
                           impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Eleven rows: violations per table and rule, zeros included."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import percent_or_zero, zero_if_null
+from adstar.operators import attribution, billing
 from adstar.operators import campaigns as camp
 from adstar.operators import events as ev
 from adstar.operators import kpis
@@ -231,3 +232,21 @@ def flight_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign and day: budget used to date against the share of the flight elapsed."""
     data = inputs(spark, source_dir)
     return kpis.flight_pacing(data.daily_clicks(), data.daily_impressions(), data.sources.campaign)
+
+
+def advertiser_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly invoice lines per advertiser and campaign, at the bid in force at each impression."""
+    s = inputs(spark, source_dir).sources
+    return billing.advertiser_invoices(s.impressions, billing.price_periods(s.campaign, s.campaign_updates), s.advertiser)
+
+
+def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each valid click with the impression that it is credited to, if any."""
+    data = inputs(spark, source_dir)
+    return attribution.click_attribution(data.sources.clicks, data.sources.impressions, data.keys)
+
+
+def hourly_spend_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a campaign's spend spreads over the hours of a flight day, to plan dayparting."""
+    s = inputs(spark, source_dir).sources
+    return kpis.hourly_spend_curve(s.impressions, s.campaign)

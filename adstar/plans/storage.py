@@ -16,6 +16,7 @@ from adstar import schemas
 from adstar.functions.columns import ntz_literal
 from adstar.operators import quality
 from adstar.operators.events import campaign_keys, daily_counts
+from adstar.plans import admin
 from adstar.plans.common import inputs
 from adstar.plans.warehouse import ROLLUPS, Warehouse, full_load
 from adstar.session import job_folder, table_path
@@ -134,3 +135,10 @@ def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = campaign_keys(s.campaign)
     return (quality.orphan_events(s.impressions, keys, "ad_impressions")
             .unionByName(quality.orphan_events(s.clicks, keys, "ad_clicks")))
+
+
+def source_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the four source tables and fill them under their constraints; rows stored and rejected."""
+    s = inputs(spark, source_dir).sources
+    extracts = {"advertiser": s.advertiser, "campaign": s.campaign, "impressions": s.impressions, "clicks": s.clicks}
+    return admin.load_source_tables(spark, job_folder(spark, "source_tables_load"), extracts)

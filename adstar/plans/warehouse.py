@@ -22,6 +22,7 @@ before facts, so a run interrupted between the two is completed by the next run
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,3 +303,16 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
             wh.write_fact(new, FACTS[kind])
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     return rewritten
+
+
+def daily_balance(wh: Warehouse) -> DataFrame:
+    """Per campaign and day, the counts in both rollups beside the numbers of stored facts, 0 when none."""
+    columns = ["daily_impressions", "fact_impressions", "daily_clicks", "fact_clicks"]
+    sides = []
+    for kind in ("impressions", "clicks"):
+        rollup, fact = ROLLUPS[kind], FACTS[kind]
+        sides.append(wh.read(rollup).withColumnRenamed(schemas.COUNT_COLUMN[rollup], rollup))
+        sides.append(rollup_from_fact(wh.read(fact), fact))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    return (rows.groupBy("campaign_id", F.col("created_at").alias("day"))
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns]))
