@@ -170,6 +170,13 @@ def test_personal_data_spans(docs, none):
     assert pii.personal_data(none).count() == 0
 
 
+def test_personal_data_in_a_very_long_text():
+    # made-up local number behind one line of 600,000 characters without a digit
+    text = "a " * 300_000 + "\nCall me at 555-0142 after six.\n" + "b " * 300_000
+    start = text.index("555")
+    assert pii.find_spans([text]) == [([], [(start, start + 8, "local_phone")])]
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, none):
     words = prose(20, 40).split()
     item, turned = " ".join(words), " ".join(words[20:] + ["and", "then"] + words[:20]).upper()
