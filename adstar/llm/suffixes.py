@@ -1,13 +1,16 @@
 """Passages that documents share, from a sparse suffix array.
 
-A full suffix array has an entry for every word. Here a suffix is kept only where its first
-words are the minimiser of a window: the run of ``ANCHOR`` words with the smallest hash. The
-choice depends on the words alone, so a passage of ``LEAST`` words or more has a kept suffix at
-the same place wherever it occurs. The kept suffixes are sorted by their first words and what
-follows them, and neighbours that begin alike are matched. A match is then extended to the left
-and right as far as the words of both documents agree.
-
-The sort is by range over suffix, document and position, so a passage that a third of all
+A full suffix array has an entry for every word. Here the windows of ``LEAST`` words are
+gathered by their anchor: the run of ``ANCHOR`` words with the smallest hash in the window.
+Consecutive windows with one anchor make one entry, which is sorted by the anchor and by all
+words of its windows, so entries that agree in both are neighbours and share all their windows.
+
+A common phrase can be the anchor of many entries that differ further out, and two of them may
+still share some windows. Only such entries are taken apart, and their single windows sorted in
+the same way. Every window that two documents share is met in one of the two sorts. A match is
+then extended to the left and right as far as the words of both documents agree.
+
+The sorts are by range over words, document and position, so a passage that a third of all
 documents share is still spread over many tasks.
 """
 
@@ -15,89 +18,146 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from adstar.llm.words import WordTable, ascii_words, hashes, in_slices, shingle_hashes, word_hash
+from adstar.llm.words import WordTable, ascii_words, hashes, in_slices, mixed, shingle_hashes, word_hash
 from adstar.session import stage
 
 #: Words in the shortest passage that is reported.
 LEAST = 50
-#: Words by which suffixes are chosen and first compared.
+#: Words in the runs by which windows are gathered.
 ANCHOR = 16
 
+_ENTRY = "first long, second long, doc_id long, at long, size long"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def smallest(values: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of each ``window`` consecutive values."""
+    size, found = 1, values
+    while 2 * size <= window:
+        found = np.minimum(found[:-size], found[size:])
+        size *= 2
+    return np.minimum(found[:len(values) - window + 1], found[window - size:])
 
-def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the smallest hash in each ``window`` of consecutive ones, the first on ties."""
-    if len(runs) < window:
-        return np.empty(0, np.int64)
-    smallest = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1)
-    return np.unique(smallest + np.arange(len(smallest)))
+
+def window_hashes(runs: np.ndarray, least: int) -> np.ndarray:
+    """A hash for each window of ``least`` words, from those of the runs of ``ANCHOR`` words that cover it."""
+    count = len(runs) - (least - ANCHOR)
+    found = runs[:count]
+    for k in [*range(ANCHOR, least - ANCHOR, ANCHOR), least - ANCHOR]:
+        found = mixed(found * _STEP + runs[k:k + count])
+    return found
 
 
 def sparse_suffixes(docs: DataFrame, least: int = LEAST) -> DataFrame:
-    """``first, second, doc_id, at``: hashes of a kept suffix's first words and of those after them."""
-    def keep(batches):
+    """``first, second, doc_id, at, size``: hashes of an anchor and of its ``size`` windows, which start from ``at`` on."""
+    def gather(batches):
         table = WordTable(word_hash)
         for batch in in_slices(batches):
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                runs = shingle_hashes(hashes(ascii_words(text), table), ANCHOR)
-                at = minimisers(runs, least - ANCHOR + 1)
-                if len(at):
-                    found.append((runs[at], runs[np.minimum(at + ANCHOR, len(runs) - 1)], np.full(len(at), doc_id), at))
+                words = hashes(ascii_words(text), table)
+                if len(words) < least:
+                    continue
+                runs = shingle_hashes(words, ANCHOR)
+                anchors = smallest(runs, least - ANCHOR + 1)
+                at = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+                size = np.diff(np.append(at, len(anchors)))
+                places = (np.arange(len(anchors)) - np.repeat(at, size)).astype(np.uint64)
+                second = np.add.reduceat(mixed(window_hashes(runs, least) + places * _STEP), at)
+                found.append((anchors[at], second, np.full(len(at), doc_id), at, size))
             if found:
-                first, second, doc_ids, at = map(np.concatenate, zip(*found))
-                yield pd.DataFrame({"first": first.view(np.int64), "second": second.view(np.int64), "doc_id": doc_ids, "at": at})
+                first, second, doc_ids, at, size = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"first": first.view(np.int64), "second": second.view(np.int64), "doc_id": doc_ids,
+                                    "at": at, "size": size})
 
-    return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInPandas(keep, "first long, second long, doc_id long, at long"))
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInPandas(gather, _ENTRY)
 
 
-def neighbours(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, at, other_id, other_at``: each suffix with a neighbour in sorted order that begins alike.
+def single_windows(entries: DataFrame, docs: DataFrame, least: int) -> DataFrame:
+    """The windows of ``entries``, each as an entry of its own."""
+    def take_apart(batches):
+        table = WordTable(word_hash)
+        for batch in in_slices(batches):
+            found = []
+            for doc_id, places, text in zip(batch["doc_id"], batch["places"], batch["text"]):
+                words = hashes(ascii_words(text), table)
+                if len(words) < least:
+                    continue
+                windows = window_hashes(shingle_hashes(words, ANCHOR), least)
+                wanted = np.zeros(len(windows), bool)
+                for place in places:
+                    wanted[place["at"]:place["at"] + place["size"]] = True
+                at = np.flatnonzero(wanted)
+                found.append((windows[at], np.full(len(at), doc_id), at))
+            if found:
+                first, doc_ids, at = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"first": first.view(np.int64), "second": 0, "doc_id": doc_ids, "at": at, "size": 1})
 
-    The neighbour is in another document. Rows at the edge of a sorted part are matched with
-    the next part's in a second step.
-    """
-    columns = ["first", "second", "doc_id", "at"]
+    places = stage(entries.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("places")), "places")
+    return docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", "text").mapInPandas(take_apart, _ENTRY)
 
-    def compare(batches):
-        part, carried = TaskContext.get().partitionId(), None
-        for batch in batches:
-            edge = [] if carried is not None else [batch.iloc[:1]]
-            rows = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
-            first, doc, at = (rows[c].to_numpy() for c in ("first", "doc_id", "at"))
-            starts = np.concatenate([[True], (first[1:] != first[:-1]) | (doc[1:] != doc[:-1])])
-            run = np.cumsum(starts) - 1
-            begin = np.flatnonzero(starts)
-            before, after = begin[run] - 1, np.append(begin[1:], len(rows))[run]
-            after = np.minimum(after, len(rows) - 1)
-            other = np.where((before >= 0) & (first[before] == first), before, after)
-            k = np.flatnonzero((first[other] == first) & (doc[other] != doc))
-            yield pd.DataFrame({"doc_id": doc[k], "at": at[k], "other_id": doc[other[k]], "other_at": at[other[k]]})
-            carried = rows.iloc[sorted({max(0, begin[-1] - 1), len(rows) - 1})]  # the last row, and one before its document
-            for row in edge:
-                yield row.assign(part=part, last=0)
-        if carried is not None:
-            yield carried.iloc[-1:].assign(part=part, last=1)
-
-    def shaped(batches):
-        names = ["doc_id", "at", "other_id", "other_at", "first", "second", "part", "last"]
-        for found in compare(batches):
-            yield found.reindex(columns=names).astype("Int64")
-
-    suffixes = stage(suffixes, "suffixes")  # the range is sampled first, which would run the plan twice
-    found = stage(suffixes.repartitionByRange(*columns).sortWithinPartitions(*columns).mapInPandas(
-        shaped, "doc_id long, at long, other_id long, other_at long, first long, second long, part long, last long"), "neighbours")
-    order = Window.orderBy("part", "last")  # two rows for each part
-    edges = (found.where(F.col("part").isNotNull()).select(
-        "doc_id", "at", "first", F.lag("doc_id").over(order).alias("other_id"), F.lag("at").over(order).alias("other_at"),
-        F.lag("first").over(order).alias("_first")).where("first = _first AND doc_id <> other_id"))
-    pairs = ["doc_id", "at", "other_id", "other_at"]
-    return found.where(F.col("part").isNull()).select(*pairs).unionByName(edges.select(*pairs))
+
+def match(rows: pd.DataFrame) -> pd.DataFrame:
+    """Match sorted entries that agree in ``first`` and ``second`` with a neighbour in another document.
+
+    Rows with ``open`` are not matches, but entries that may share more with others of the same
+    ``first``: those without a match, and the outer two of those that agree. Entries at the edges
+    of ``rows`` are open too, because what they agree with may lie outside.
+    """
+    first, second, doc, at = (rows[c].to_numpy() for c in ("first", "second", "doc_id", "at"))
+
+    def parts(changes):
+        """Number of each row's part, and where the parts begin and end."""
+        begin = np.flatnonzero(np.concatenate([[True], changes]))
+        end = np.append(begin[1:], len(rows))
+        return np.repeat(np.arange(len(begin)), end - begin), begin, end
+
+    new_first = first[1:] != first[:-1]
+    new_second = new_first | (second[1:] != second[:-1])
+    group, group_begin, _ = parts(new_first)
+    alike, alike_begin, alike_end = parts(new_second)
+    run, run_begin, run_end = parts(new_second | (doc[1:] != doc[:-1]))
+    before, after = run_begin[run] - 1, run_end[run]
+    has_before, has_after = before >= alike_begin[alike], after < alike_end[alike]
+    k = np.flatnonzero(has_before | has_after)
+    other = np.where(has_before, before, after)[k]
+    matches = rows.iloc[k].assign(other_id=doc[other], other_at=at[other], open=False)
+
+    alone = ~(has_before | has_after)
+    several = np.minimum.reduceat(doc, group_begin) != np.maximum.reduceat(doc, group_begin)
+    is_open = several & np.logical_or.reduceat(alone, group_begin)
+    is_open[[0, -1]] = True
+    outer = np.zeros(len(rows), bool)
+    outer[alike_begin] = outer[alike_end - 1] = True
+    return pd.concat([matches, rows[is_open[group] & (alone | outer)].assign(other_id=0, other_at=0, open=True)])
+
+
+def neighbours(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """``doc_id, at, size, other_id, other_at``: ``size`` windows from ``at`` on that another document has too.
+
+    Each window that documents share is in a row for each of them, as its own or as the other's.
+    """
+    def matched(entries: DataFrame, label: str) -> DataFrame:
+        order = ["first", "second", "doc_id", "at"]
+        entries = stage(entries, label)  # the range is sampled first, which would run the plan twice
+        return stage(entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+            lambda batches: (match(batch) for batch in batches if len(batch)),
+            _ENTRY + ", other_id long, other_at long, open boolean"), f"{label}-matched")
+
+    whole = matched(sparse_suffixes(docs, least), "suffixes")
+    single = matched(single_windows(whole.where("open"), docs, least), "windows")
+    # a few windows at the edges of sorted parts are left
+    left = single.where("open")
+    place = F.struct("doc_id", "at")
+    ends = left.groupBy("first").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc_id <> high.doc_id")
+    other = F.when(F.col("low.doc_id") != F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
+    edges = left.drop("other_id", "other_at").join(ends, "first").withColumn("other", other)
+    columns = ["doc_id", "at", "size", "other_id", "other_at"]
+    return (whole.where("NOT open").select(*columns).unionByName(single.where("NOT open").select(*columns))
+            .unionByName(edges.select("doc_id", "at", "size", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at"))))
 
 
 def equal_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -115,16 +175,16 @@ def shared_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     that it was found with. Texts that are missing or shorter share nothing, nor do rows without
     an id; rows of one id count as one document.
     """
-    pairs = neighbours(sparse_suffixes(docs, least))
+    pairs = neighbours(docs, least)
     turned = F.col("doc_id") > F.col("other_id")
     # matches on one diagonal belong to one comparison
     regions = stage(
         pairs.select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"),
                      F.when(turned, F.col("other_at")).otherwise(F.col("at")).alias("at"),
-                     F.when(turned, F.col("at") - F.col("other_at")).otherwise(F.col("other_at") - F.col("at")).alias("shift"))
-        .groupBy("a", "b", "shift").agg(F.min("at").alias("low"), F.max("at").alias("high")), "regions")
+                     F.when(turned, F.col("at") - F.col("other_at")).otherwise(F.col("other_at") - F.col("at")).alias("shift"), "size")
+        .groupBy("a", "b", "shift").agg(F.min("at").alias("low"), F.max(F.col("at") + F.col("size")).alias("high")), "regions")
     # the words before the first match and behind the last one, as far as any comparison may need
-    reach = F.greatest(F.lit(0), F.col("low") - F.lit(least)), F.col("high") + F.lit(ANCHOR + least)
+    reach = F.greatest(F.lit(0), F.col("low") - F.lit(least)), F.col("high") + F.lit(2 * least)
     wanted = regions.select("a", "b", "shift", F.col("a").alias("doc_id"), F.lit(0).alias("side"), reach[0].alias("start"),
                             reach[1].alias("end")).unionByName(
         regions.select("a", "b", "shift", F.col("b").alias("doc_id"), F.lit(1).alias("side"),

@@ -193,24 +193,53 @@ def test_tiles_are_the_longest_first():
     assert decontaminate.tiles(a, b) == [(10, 0, 10), (0, 11, 8)]
 
 
-def test_shared_passages_equal_brute_force(docs, none):
+def covered_words(passages):
     covered = {}
-    for row in suffixes.shared_passages(docs).collect():
+    for row in passages.collect():
         covered.setdefault(row["doc_id"], set()).update(range(row["start_word"], row["end_word"]))
-    windows = {}
-    for i, text in TEXTS.items():
+    return covered
+
+
+def repeated_words(texts):
+    """Words of each text that lie in a window of 50 which another text has too."""
+    windows, found = {}, {}
+    for i, text in texts.items():
         words = (text or "").split()
         for k in range(len(words) - 49):
             windows.setdefault(tuple(words[k:k + 50]), set()).add((i, k))
-    expected = {}
     for places in windows.values():
         if len({i for i, _ in places}) > 1:
             for i, k in places:
-                expected.setdefault(i, set()).update(range(k, k + 50))
-    assert covered == expected
+                found.setdefault(i, set()).update(range(k, k + 50))
+    return found
+
+
+def test_shared_passages_equal_brute_force(docs, none):
+    assert covered_words(suffixes.shared_passages(docs)) == repeated_words(TEXTS)
     assert suffixes.shared_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("batch", ["10000", "7"])
+def test_passages_around_a_common_phrase_are_all_found(spark, batch):
+    # pairs of documents share some words before or behind a phrase that all documents have
+    phrase, texts = prose(30, 40), {}
+    for i in range(120):
+        near = prose(1_000 + i // 2, 20)
+        parts = [near, phrase] if i % 4 < 2 else [phrase, near]
+        texts[i] = " ".join([prose(2_000 + i, 30), *parts, prose(3_000 + i, 30)])
+    texts[3] += " " + texts[3]
+    texts[200] = "so " * 300
+    texts[201] = "and " + "so " * 200
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, batch)
+    try:
+        found = covered_words(suffixes.shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    finally:
+        spark.conf.set(size, before)
+    assert found == repeated_words(texts)
+
+
 def test_clauses_are_named_by_what_surrounds_the_insult():
     grammar = toxicity.Grammar()
     # made-up insults
