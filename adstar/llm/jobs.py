@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstar.llm import decontaminate, language, neardup, pii, quality, sentencepieces, sharding, suffixes, token_files, toxicity
+from adstar.llm import (collocations, decontaminate, language, neardup, neighbours, pii, quality, sentencepieces, sharding, suffixes,
+                        token_files, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +83,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return suffixes.shared_passages(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows of every hundredth vector, by Euclidean distance."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to five words that stand out in each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
