@@ -66,18 +66,17 @@ def with_flight(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
                     "bid", "budget", "start_date", "end_date"))
 
 
-
 def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
                            keep_source_id: bool = False,
                            max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
-    """Fact rows laid out in time order with a single shuffle, when the campaigns allow.
+    """Fact rows dealt out by time with a single shuffle, when the campaigns allow.
 
     A redelivered copy repeats its time as well as its id, so range-partitioning
     the events on ``(created_at, id)`` puts copies in the same task: duplicates
     are removed there without another shuffle, the campaign attributes are joined
-    by broadcast, and each task's rows are sorted by time. The broadcast happens
-    only after counting the campaign rows; above ``max_broadcast_rows`` the plain
-    build is returned instead. Returns ``(rows, in_time_order)``.
+    by broadcast, and each task holds one range of time, which the writer sorts. The
+    broadcast happens only after counting the campaign rows; above ``max_broadcast_rows``
+    the plain build is returned instead. Returns ``(rows, in_time_ranges)``.
     """
     attributes, small = bounded_broadcast(campaign_attributes(campaigns), max_broadcast_rows)
     if not small:
@@ -88,6 +87,6 @@ def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
                 .join(attributes, "campaign_id", "inner")
                 .withColumn("timestamp", to_second("created_at")))
     columns = FACT_COLUMNS[kind]
-    selected = (enriched.select(F.col("id").alias("source_id"), *columns) if keep_source_id
-                else enriched.select(*columns))
-    return selected.sortWithinPartitions("timestamp"), True
+    if keep_source_id:
+        columns = [F.col("id").alias("source_id"), *columns]
+    return enriched.select(*columns), True

@@ -8,15 +8,19 @@ largest stored second plus one second, for rollups midnight after the latest
 stored day). Rows inside that gap and backdated rows are never loaded, and a day
 loaded while still open is never completed. A missing or empty target has no
 cutoff. The cutoff is one scalar, passed to the scan as a literal so the Parquet
-reader skips older row groups.
+reader skips older row groups. It comes from the ledger, not from the stored rows.
 
 *The lossless refresh* converges on a full load however the input is split: facts
-keep the source event id and take only ids not yet stored; every month partition
-of a rollup touched by new events is counted again from the facts and replaced; the
-campaign dimension is overwritten with each campaign's latest version. All loads store
-the source id, so they can take turns on one warehouse. Rollups are written
-before facts, so a run interrupted between the two is completed by the next run
-(the events are still new, so the same months are rewritten again).
+keep the source event id and take only ids not yet stored in the months of the given
+events; every day that new events touch is counted again from the facts, and the month
+partition that holds it is replaced; the campaign dimension is overwritten with each
+campaign's latest version. All loads store the source id, so they can take turns on one
+warehouse. Rollups are written before facts, so a run interrupted between the two is
+completed by the next run (the events are still new, so the same days are counted again).
+
+Every write of facts or counts goes through :class:`Warehouse`, which keeps the ledger
+(:mod:`adstar.sources.ledger`): the latest stored time, and the days whose counts another
+load has left behind or ahead of the facts. A refresh counts those days again too.
 """
 
 from __future__ import annotations
@@ -35,14 +39,16 @@ from adstar.operators.events import campaign_keys, daily_counts, valid_events
 from adstar.operators.facts import time_ordered_fact_rows
 from adstar.session import checkpoint_dir, staged, table_path
 from adstar.sources import tables
+from adstar.sources.ledger import Ledger, Stored
 
 FACTS = {"impressions": "fact_impressions", "clicks": "fact_clicks"}
 ROLLUPS = {"impressions": "daily_impressions", "clicks": "daily_clicks"}
+KINDS = {table: kind for tables_of in (FACTS, ROLLUPS) for kind, table in tables_of.items()}
+#: A rollup month with more files than this is merged after an append.
+MONTH_FILES = 8
 ORDER_KEYS = {
     "time_dimension": ["timestamp"],
     "campaign_dimension": ["campaign_id"],
-    "fact_impressions": ["timestamp"],
-    "fact_clicks": ["timestamp"],
 }
 
 
@@ -52,6 +58,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.ledger = Ledger(spark, folder)
 
     def path(self, table: str) -> str:
         return table_path(self.folder, table)
@@ -64,11 +71,9 @@ class Warehouse:
         """Create every missing table empty; returns the names created."""
         created = []
         for name, schema in schemas.WAREHOUSE.items():
-            if name in ROLLUPS.values():
-                made = tables.create_table(self.spark, self.path(name), schemas.with_month_key(schema),
-                                           partition_by=["yyyymm"])
-            elif name in FACTS.values():
-                made = tables.create_table(self.spark, self.path(name), schemas.with_source_id(schema))
+            if name in KINDS:
+                schema = schemas.with_source_id(schema) if name in FACTS.values() else schema
+                made = tables.create_table(self.spark, self.path(name), schemas.with_month_key(schema), partition_by=["yyyymm"])
             else:
                 made = tables.create_table(self.spark, self.path(name), schema)
             if made:
@@ -78,17 +83,17 @@ class Warehouse:
     def list_tables(self) -> list[str]:
         return [name for name in schemas.WAREHOUSE if self.exists(name)]
 
-    def fact_with_ids(self, table: str) -> DataFrame:
-        """A fact table with its ``source_id`` (NULL for rows loaded without one)."""
-        return tables.read_table(self.spark, self.path(table), schemas.with_source_id(schemas.WAREHOUSE[table]))
+    def fact_with_ids(self, table: str, months: list[int] | None = None) -> DataFrame:
+        """A fact table with its ``source_id`` (NULL for rows loaded without one), or only its ``months``."""
+        return tables.read_by_month(self.spark, self.path(table), schemas.with_source_id(schemas.WAREHOUSE[table]), months)
 
     def read(self, table: str, months: list[int] | None = None) -> DataFrame:
-        """A stored table with its declared columns (rollups without ``yyyymm``)."""
+        """A stored table with its declared columns; ``months`` limits a fact or rollup."""
         schema = schemas.WAREHOUSE[table]
         if table in ROLLUPS.values():
-            return tables.read_rollup(self.spark, self.path(table), schema, months)
+            return tables.read_by_month(self.spark, self.path(table), schema, months)
         if table in FACTS.values():
-            return self.fact_with_ids(table).select(*schema.fieldNames())
+            return self.fact_with_ids(table, months).select(*schema.fieldNames())
         return tables.read_table(self.spark, self.path(table), schema)
 
     def row_counts(self) -> DataFrame:
@@ -101,20 +106,50 @@ class Warehouse:
         return rows
 
     # -- writing ---------------------------------------------------------------
-    def write_fact(self, rows: DataFrame, table: str, mode: str = "append", in_order: bool = False) -> None:
-        """Write fact rows in time order (``in_order``: the rows are laid out so already).
-
-        Rows are conformed to the fact schema, with ``source_id`` when they carry one.
+    def stored(self, kind: str) -> Stored:
+        """What the ledger says about the ``kind`` tables, or what they say themselves if it can't tell."""
+        known = self.ledger.read(kind)
+        if known is None:
+            known = Stored(latest_fact_time(self, FACTS[kind]), frozenset(unbalanced_days(self, kind)))
+        return known
+
+    def write_fact(self, rows: DataFrame, table: str, mode: str = "append", in_ranges: bool = False,
+                   counted: set[date] = frozenset()) -> None:
+        """Write fact rows by month in time order (``in_ranges``: they are dealt out by time already).
+
+        Rows are conformed to the fact schema, with ``source_id`` when they carry one. The rollup
+        has to count their days again, except those that it has ``counted`` with these rows.
         """
-        schema = schemas.WAREHOUSE[table]
+        schema, kind = schemas.WAREHOUSE[table], KINDS[table]
+        before = self.stored(kind) if mode == "append" else Stored()
+        self.ledger.begin(kind)
         rows = schemas.conform(rows, schemas.with_source_id(schema) if "source_id" in rows.columns else schema)
-        if in_order:
-            rows.write.mode(mode).parquet(self.path(table))
-        else:
-            tables.write_ordered(rows, self.path(table), ORDER_KEYS[table], mode)
+        latest, days = tables.write_fact(rows, self.path(table), mode, in_ranges)
+        latest = max(filter(None, (before.latest, latest)), default=None)
+        self.ledger.end(kind, Stored(latest, frozenset((before.due | days) - counted)))
 
-    def write_rollup(self, rows: DataFrame, table: str, mode: str = "append", all_months: bool = False) -> None:
-        tables.write_rollup(schemas.conform(rows, schemas.WAREHOUSE[table]), self.path(table), mode, all_months)
+    def write_rollup(self, rows: DataFrame, table: str, mode: str = "append", all_months: bool = False,
+                     due: set[date] | None = None) -> None:
+        """Write daily counts.
+
+        ``due`` are the days whose counts may differ from the stored facts afterwards. Unless the
+        caller knows them, all days written are added to those that were due before.
+        """
+        kind = KINDS[table]
+        before = self.stored(kind)
+        self.ledger.begin(kind)
+        days = tables.write_rollup(schemas.conform(rows, schemas.WAREHOUSE[table]), self.path(table), mode, all_months)
+        self.ledger.end(kind, Stored(before.latest, frozenset(before.due | days if due is None else due)))
+        if mode == "append":
+            self.merge_files(table, sorted({month_of(d) for d in days}))
+
+    def merge_files(self, table: str, months: list[int], most: int = MONTH_FILES) -> list[int]:
+        """Write the rollup months that have more than ``most`` files anew, in campaign and day order; returns them."""
+        many = [m for m in months if tables.files_in(self.spark, tables.month_path(self.path(table), m)) > most]
+        if many:
+            with staged(self.read(table, many), f"{table}-merged") as rows:  # it can't be read while it is replaced
+                tables.write_rollup(rows, self.path(table), "overwrite")
+        return many
 
     def write_dimension(self, rows: DataFrame, mode: str = "append") -> None:
         tables.write_ordered(schemas.conform(rows, schemas.CAMPAIGN_DIMENSION), self.path("campaign_dimension"),
@@ -137,9 +172,22 @@ class Warehouse:
 
 # -- cutoffs -------------------------------------------------------------------
 
+def latest_fact_time(wh: Warehouse, table: str) -> datetime | None:
+    """Largest time in a fact table, which lies in its latest month; None for a missing or empty table."""
+    for month in reversed(tables.stored_months(wh.spark, wh.path(table))):
+        latest = wh.read(table, [month]).agg(F.max("timestamp")).first()[0]
+        if latest is not None:
+            return latest
+    return None
+
+
 def fact_cutoff(wh: Warehouse, table: str) -> datetime | None:
-    """Largest stored fact time plus one second; None for a missing or empty table."""
-    latest = wh.read(table).agg(F.max("timestamp")).first()[0]
+    """Largest stored fact time plus one second; None for a missing or empty table.
+
+    The ledger holds that time. Only after an interrupted load is it read from the table.
+    """
+    known = wh.ledger.read(KINDS[table])
+    latest = known.latest if known else latest_fact_time(wh, table)
     return None if latest is None else latest + timedelta(seconds=1)
 
 
@@ -183,8 +231,8 @@ def load_fact(wh: Warehouse, kind: str, events: DataFrame, campaigns: DataFrame)
     """Append the ``kind`` fact rows after the stored cutoff; returns the cutoff used."""
     table = FACTS[kind]
     cutoff = fact_cutoff(wh, table)
-    rows, in_order = time_ordered_fact_rows(after(events, cutoff), campaigns, kind, keep_source_id=True)
-    wh.write_fact(rows, table, in_order=in_order)
+    rows, in_ranges = time_ordered_fact_rows(after(events, cutoff), campaigns, kind, keep_source_id=True)
+    wh.write_fact(rows, table, in_ranges=in_ranges)
     return cutoff
 
 
@@ -221,62 +269,67 @@ def full_load(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, click
     wh.write_calendar()
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     for kind, events in (("impressions", impressions), ("clicks", clicks)):
-        rows, in_order = time_ordered_fact_rows(events, campaigns, kind, keep_source_id=True)
-        wh.write_fact(rows, FACTS[kind], mode="overwrite", in_order=in_order)
+        rows, in_ranges = time_ordered_fact_rows(events, campaigns, kind, keep_source_id=True)
+        wh.write_fact(rows, FACTS[kind], mode="overwrite", in_ranges=in_ranges)
         rollup = ROLLUPS[kind]
         wh.write_rollup(rollup_from_fact(wh.read(FACTS[kind]), schemas.COUNT_COLUMN[rollup]),
-                        rollup, mode="overwrite", all_months=True)
+                        rollup, mode="overwrite", all_months=True, due=set())
 
 
 # -- lossless refresh ----------------------------------------------------------
 
-def month_range(months: list[int], column: str = "created_at"):
-    """A pushable predicate on ``column`` covering whole ``yyyymm`` months."""
-    condition = F.lit(False)
-    for m in months:
-        first = date(m // 100, m % 100, 1)
-        nxt = date(first.year + (first.month == 12), first.month % 12 + 1, 1)
-        condition = condition | ((F.col(column) >= ntz_literal(datetime.combine(first, time())))
-                                 & (F.col(column) < ntz_literal(datetime.combine(nxt, time()))))
-    return condition
+def month_of(day: date) -> int:
+    return day.year * 100 + day.month
 
 
 def new_events(wh: Warehouse, kind: str, events: DataFrame, keys: DataFrame) -> DataFrame:
-    """Valid events whose id the fact table does not hold yet."""
-    stored = wh.fact_with_ids(FACTS[kind]).select(F.col("source_id").alias("id"))
+    """Valid events whose id the fact table does not hold yet.
+
+    Copies of an event share its time, so only the months of the given events are searched.
+    """
+    months = sorted({month_of(d) for d in touched_days(events)})
+    stored = wh.fact_with_ids(FACTS[kind], months).select(F.col("source_id").alias("id"))
     return valid_events(events, keys).join(stored, "id", "left_anti")
 
 
-def touched_months(new: DataFrame, column: str = "created_at") -> list[int]:
-    """The ``yyyymm`` months of new events (a handful of values)."""
-    rows = new.select(month_key(day_of(column)).alias("m")).distinct().collect()
-    return sorted(r["m"] for r in rows)
+def touched_days(events: DataFrame, column: str = "created_at") -> set[date]:
+    """The days of events (a calendar's worth at most)."""
+    return {r["day"] for r in events.select(day_of(column).alias("day")).distinct().collect()} - {None}
+
+
+def unbalanced_days(wh: Warehouse, kind: str) -> set[date]:
+    """Days on which the stored rollup differs from the stored facts for some campaign."""
+    fact, rollup = FACTS[kind], ROLLUPS[kind]
+    if not (wh.exists(fact) or wh.exists(rollup)):
+        return set()
+    counts = wh.read(rollup).select("campaign_id", "created_at", (-F.col(schemas.COUNT_COLUMN[rollup])).alias("n"))
+    rows = (rollup_from_fact(wh.read(fact), "n").unionByName(counts)
+            .groupBy("campaign_id", "created_at").agg(F.sum("n").alias("n")).where("n <> 0"))
+    return touched_days(rows)
 
 
-def stale_months(wh: Warehouse, kind: str) -> list[int]:
-    """Months in which the stored rollup doesn't add up to the stored facts.
+def recount_days(wh: Warehouse, kind: str, days: set[date], arriving: DataFrame | None = None) -> list[int]:
+    """Count ``days`` again from the stored facts and those about to be stored; returns the months replaced.
 
-    That is so after a high-water-mark load that lost counts but not facts, or after
-    a load that stopped between the two.
+    A month partition is replaced as a whole. Its other days keep the counts that they have.
     """
-    rollup = ROLLUPS[kind]
-    facts = wh.read(FACTS[kind]).select(month_key(day_of("timestamp")).alias("m"), F.lit(1).alias("n"))
-    counts = wh.read(rollup).select(month_key("created_at").alias("m"), (-F.col(schemas.COUNT_COLUMN[rollup])).alias("n"))
-    rows = facts.unionByName(counts).groupBy("m").agg(F.sum("n").alias("n")).where("n <> 0").collect()
-    return sorted(r["m"] for r in rows)
-
-
-def recount_months(wh: Warehouse, kind: str, months: list[int], arriving: DataFrame | None = None) -> None:
-    """Replace the rollup's ``months`` by counts of the stored facts and those about to be stored."""
-    if not months:
-        return
-    facts = wh.read(FACTS[kind]).select("campaign_id", "timestamp")
+    if not days:
+        return []
+    months, rollup, due = sorted({month_of(d) for d in days}), ROLLUPS[kind], wh.stored(kind).due
+    facts = wh.read(FACTS[kind], months).select("campaign_id", "timestamp")
     if arriving is not None:
         facts = facts.unionByName(arriving.select("campaign_id", "timestamp"))
-    rollup = ROLLUPS[kind]
-    counts = rollup_from_fact(facts.where(month_range(months, "timestamp")), schemas.COUNT_COLUMN[rollup])
-    with staged(counts, f"{rollup}-months") as counted:  # it can't be read while it is replaced
-        wh.write_rollup(counted, rollup, mode="overwrite")
+    start, end = (datetime.combine(d, time()) for d in (min(days), max(days) + timedelta(days=1)))
+    facts = facts.where((F.col("timestamp") >= ntz_literal(start)) & (F.col("timestamp") < ntz_literal(end)))
+    counts = rollup_from_fact(facts.where(day_of("timestamp").isin(sorted(days))), schemas.COUNT_COLUMN[rollup])
+    others = wh.read(rollup, months).where(~F.col("created_at").isin(sorted(days)))
+    with staged(others.unionByName(counts), f"{rollup}-months") as counted:  # it can't be read while it is replaced
+        left = {month_of(d) for d in touched_days(counted)}
+        wh.write_rollup(counted, rollup, mode="overwrite", due=due - days if arriving is None else due | days)
+        for month in set(months) - left:  # no facts any more
+            if tables.path_exists(wh.spark, tables.month_path(wh.path(rollup), month)):
+                tables.write_table(tables.empty_frame(wh.spark, schemas.WAREHOUSE[rollup]), tables.month_path(wh.path(rollup), month))
+    return months
 
 
 def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks: DataFrame) -> dict:
@@ -297,10 +350,9 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
         # in the shared checkpoint folder; the rollup and the fact below both read it.
         rows, _ = time_ordered_fact_rows(new_events(wh, kind, events, keys), campaigns, kind, keep_source_id=True)
         with staged(rows, f"new-{kind}") as new:
-            months = sorted({*touched_months(new, "timestamp"), *stale_months(wh, kind)})
-            recount_months(wh, kind, months, new)
-            rewritten[ROLLUPS[kind]] = months
-            wh.write_fact(new, FACTS[kind])
+            days = touched_days(new, "timestamp") | wh.stored(kind).due
+            rewritten[ROLLUPS[kind]] = recount_days(wh, kind, days, new)
+            wh.write_fact(new, FACTS[kind], counted=days)
     wh.write_dimension(camp.dimension(campaigns), mode="overwrite")
     return rewritten
 

@@ -2,14 +2,14 @@
 
 Layouts:
 
-* facts and the calendar are written in time order: range-partitioned on the time
-  and sorted within each file, so Parquet min/max statistics let time filters skip
-  files and row groups;
+* facts are partitioned by month (``yyyymm = year * 100 + month``), and within a month
+  written in time order like the calendar: range-partitioned on the time and sorted
+  within each file, so Parquet min/max statistics let time filters skip files and row groups;
 * the campaign dimension is written in campaign id order;
-* daily rollups are partitioned by month (``yyyymm = year * 100 + month``) and
-  each file is sorted by campaign and day, like the sorted parts of a merge
-  tree. A reader restricting to a month filters on ``yyyymm`` and reads only
-  that partition.
+* daily rollups are partitioned by month too, and each file is sorted by campaign and
+  day, like the sorted parts of a merge tree. Appended files are merged once a month
+  has many. A reader restricting to a month filters on ``yyyymm`` and reads only that
+  partition.
 
 Range partitioning spreads one busy hour over several files instead of sending it
 to a single task, and so are the months of a rollup that replace stored ones. Counts
@@ -18,12 +18,14 @@ that are appended keep the partitioning of the aggregate that made them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstar import schemas
-from adstar.functions.columns import month_key
+from adstar.functions.columns import day_of, month_key
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -64,25 +66,51 @@ def write_ordered(df: DataFrame, path: str, keys: list[str], mode: str = "append
        .write.mode(mode).parquet(path))
 
 
-def with_month(rollup: DataFrame) -> DataFrame:
-    return rollup.withColumn("yyyymm", month_key("created_at"))
+def write_fact(rows: DataFrame, path: str, mode: str = "append", in_ranges: bool = False) -> tuple[datetime | None, set[date]]:
+    """Store fact rows by month and in time order; returns their latest time and their days.
+
+    ``in_ranges``: the rows are range-partitioned by time already. An overwrite replaces the
+    whole table.
+    """
+    seen = Observation()
+    rows = (rows if in_ranges else rows.repartitionByRange("timestamp")).withColumn("yyyymm", month_key(day_of("timestamp")))
+    (rows.observe(seen, F.max("timestamp").alias("latest"), F.collect_set(day_of("timestamp")).alias("days"))
+     .sortWithinPartitions("yyyymm", "timestamp")
+     .write.mode(mode).partitionBy("yyyymm").option("partitionOverwriteMode", "static").parquet(path))
+    return seen.get.get("latest"), set(seen.get.get("days") or [])
 
 
-def write_rollup(rollup: DataFrame, path: str, mode: str = "append", all_months: bool = False) -> None:
-    """Store a daily rollup partitioned by month, each file sorted by campaign and day.
+def write_rollup(rollup: DataFrame, path: str, mode: str = "append", all_months: bool = False) -> set[date]:
+    """Store a daily rollup by month, each file sorted by campaign and day; returns the days written.
 
     ``mode="overwrite"`` replaces only the months present in ``rollup`` (dynamic
     partition overwrite), and other months stay untouched; with ``all_months`` it replaces
     the whole table. A month written so has its campaigns and days in order across its files.
     """
     order = ["yyyymm", "campaign_id", "created_at"]
-    rows = with_month(rollup)
+    seen = Observation()
+    rows = rollup.withColumn("yyyymm", month_key("created_at"))
     if mode == "overwrite":
         rows = rows.repartitionByRange(*order)
-    writer = rows.sortWithinPartitions(*order).write.mode(mode).partitionBy("yyyymm")
+    writer = (rows.observe(seen, F.collect_set("created_at").alias("days"))
+              .sortWithinPartitions(*order).write.mode(mode).partitionBy("yyyymm"))
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static" if all_months else "dynamic")
     writer.parquet(path)
+    return set(seen.get.get("days") or [])
+
+
+def month_path(path: str, month: int) -> str:
+    return f"{path}/yyyymm={month}"
+
+
+def files_in(spark: SparkSession, path: str) -> int:
+    """Number of data files directly under ``path``."""
+    if not path_exists(spark, path):
+        return 0
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(str(s.getPath().getName()).endswith(".parquet") for s in fs.listStatus(hadoop_path))
 
 
 def stored_months(spark: SparkSession, path: str) -> list[int]:
@@ -100,9 +128,9 @@ def stored_months(spark: SparkSession, path: str) -> list[int]:
     return sorted(months)
 
 
-def read_rollup(spark: SparkSession, path: str, schema: StructType,
-                months: list[int] | None = None) -> DataFrame:
-    """Read a month-partitioned rollup without its partition column.
+def read_by_month(spark: SparkSession, path: str, schema: StructType,
+                  months: list[int] | None = None) -> DataFrame:
+    """Read a fact or rollup, which are partitioned by month, without the partition column.
 
     ``months`` restricts the read to those ``yyyymm`` partitions (partition pruning).
     """

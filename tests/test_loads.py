@@ -125,14 +125,12 @@ def test_refresh_completes_an_interrupted_run(spark, tmp_path_factory, batches):
     wh = fresh(spark, tmp_path_factory, "interrupted")
     refresh(wh, camp.current_campaigns(first.campaign), first.impressions, first.clicks)
     # as after a crash: rollups of the second run written, facts not
+    from adstar.operators.facts import fact_rows
     from adstar.plans import warehouse as w
-    from adstar import schemas
     keys = w.campaign_keys(current)
     for kind, events in (("impressions", full.impressions), ("clicks", full.clicks)):
-        months = w.touched_months(w.new_events(wh, kind, events, keys))
-        rollup = w.ROLLUPS[kind]
-        wh.write_rollup(w.daily_counts(events.where(w.month_range(months)), keys,
-                                       schemas.COUNT_COLUMN[rollup]), rollup, mode="overwrite")
+        new = fact_rows(w.new_events(wh, kind, events, keys), current, kind, keep_source_id=True)
+        w.recount_days(wh, kind, w.touched_days(new, "timestamp"), new)
     refresh(wh, current, full.impressions, full.clicks)
     expected = full_result(spark, tmp_path_factory, full)
     assert snapshot(wh, "daily_clicks") == snapshot(expected, "daily_clicks")
