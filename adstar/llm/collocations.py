@@ -25,7 +25,9 @@ from adstar.llm.words import mixed, slices, word_hash
 from adstar.session import stage
 
 #: Words whose stripes a task counts together before it hands them on.
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 1_000_000
+#: Stripes in a batch that a task hands on.
+BATCH_STRIPES = 20_000
 #: Bits of the table of frequent pairs for each pair, and at most (32 MB).
 BITS_PER_PAIR, MOST_BITS = 16, 2 ** 28
 SLICE_BITS = 2 ** 16
@@ -111,7 +113,8 @@ def count_stripes(docs: DataFrame, build) -> DataFrame:
             words = pa.concat_arrays([pa.array([""]), words[1:]])
             hashes = np.fromiter(map(word_hash, vocabulary), np.uint64, len(vocabulary))
             for lang, parts in texts.items():
-                yield from build(lang, np.concatenate(parts), words, hashes)
+                for found in build(lang, np.concatenate(parts), words, hashes):
+                    yield from (found.slice(k, BATCH_STRIPES) for k in range(0, len(found), BATCH_STRIPES))
 
         for batch in batches:
             langs, column = batch["lang"].to_pylist(), batch["text"].to_pylist()
