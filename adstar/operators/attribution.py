@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstar.functions.columns import plus_seconds
-from adstar.operators.events import timed, valid_events
+from adstar.functions.columns import day_of, percent, plus_seconds, zero_if_null
+from adstar.operators.events import daily_counts, timed, valid_events
 
 #: A click follows its impression by at least and at most so many seconds.
 SOONEST, LATEST = 1, 120
@@ -25,12 +25,11 @@ def _slot(ts: str) -> Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 720 + F.floor(minutes / 2)
 
 
-def click_attribution(clicks: DataFrame, impressions: DataFrame, campaign_keys: DataFrame) -> DataFrame:
-    """``click_id, campaign_id, impression_id, status`` for every valid click.
+def credited_clicks(clicks: DataFrame, impressions: DataFrame, campaign_keys: DataFrame) -> DataFrame:
+    """``campaign_id, click, impression`` for every valid click, each event as ``(at, id)``.
 
-    Among impressions at the same time the one with the greatest id is credited. ``status``
-    is ``unmatched`` without an impression, ``first`` for the earliest click of an impression
-    (the smallest id on equal times) and ``repeated`` for its other clicks.
+    Among impressions at the same time the one with the greatest id is credited. ``impression``
+    is NULL when none was shown in time.
     """
     shown = timed(impressions).select("campaign_id", _slot("created_at").alias("slot"), F.col("created_at").alias("at"),
                                       F.struct(F.col("created_at").alias("at"), "id").alias("impression"))
@@ -47,9 +46,38 @@ def click_attribution(clicks: DataFrame, impressions: DataFrame, campaign_keys:
              .withColumn("impression", F.last("impression", ignorenulls=True).over(in_time))
              .where(F.col("click").isNotNull()))
     near = F.col("impression.at") >= plus_seconds("click.at", -LATEST)
-    credited = found.select("campaign_id", "click", F.when(near, F.col("impression.id")).alias("impression_id"))
+    return found.select("campaign_id", "click", F.when(near, F.col("impression")).alias("impression"))
+
+
+def click_attribution(clicks: DataFrame, impressions: DataFrame, campaign_keys: DataFrame) -> DataFrame:
+    """``click_id, campaign_id, impression_id, status`` for every valid click.
+
+    ``status`` is ``unmatched`` without an impression, ``first`` for the earliest click of an
+    impression (the smallest id on equal times) and ``repeated`` for its other clicks.
+    """
+    credited = (credited_clicks(clicks, impressions, campaign_keys)
+                .select("campaign_id", "click", F.col("impression.id").alias("impression_id")))
     # clicks without an impression are groups of their own, not one large group
     same = Window.partitionBy("impression_id", F.when(F.col("impression_id").isNull(), F.col("click.id")))
     status = (F.when(F.col("impression_id").isNull(), "unmatched")
               .when(F.min("click").over(same) == F.col("click"), "first").otherwise("repeated"))
     return credited.select(F.col("click.id").alias("click_id"), "campaign_id", "impression_id", status.alias("status"))
+
+
+def attributed_ctr(clicks: DataFrame, impressions: DataFrame, campaign_keys: DataFrame) -> DataFrame:
+    """``campaign_id, day, impressions, clicked, attributed_ctr, median_seconds`` per day of valid impressions.
+
+    An impression counts once in ``clicked`` however often it was clicked, and on its own day
+    even if the click came after midnight. So the rate stays within 100%, unlike the daily
+    click-through rate. ``median_seconds`` is the time to an impression's earliest click.
+    """
+    gap = "first_click - impression.at"
+    clicked = (credited_clicks(clicks, impressions, campaign_keys).where("impression IS NOT NULL")
+               .groupBy("campaign_id", "impression").agg(F.min("click.at").alias("first_click"))
+               .select("campaign_id", day_of("impression.at").alias("day"),
+                       F.expr(f"CAST(EXTRACT(MINUTE FROM {gap}) * 60 + EXTRACT(SECOND FROM {gap}) AS DOUBLE)").alias("seconds"))
+               .groupBy("campaign_id", "day").agg(F.count(F.lit(1)).alias("clicked"), F.median("seconds").alias("median_seconds")))
+    shown = daily_counts(impressions, campaign_keys, "impressions").withColumnRenamed("created_at", "day")
+    return (shown.join(clicked, ["campaign_id", "day"], "left")
+            .select("campaign_id", "day", "impressions", zero_if_null("clicked").alias("clicked"),
+                    percent(zero_if_null("clicked"), "impressions").alias("attributed_ctr"), "median_seconds"))

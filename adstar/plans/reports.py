@@ -246,6 +246,12 @@ def click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution.click_attribution(data.sources.clicks, data.sources.impressions, data.keys)
 
 
+def attributed_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign and day, the share of impressions that led to a click, and how soon."""
+    data = inputs(spark, source_dir)
+    return attribution.attributed_ctr(data.sources.clicks, data.sources.impressions, data.keys)
+
+
 def hourly_spend_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """How a campaign's spend spreads over the hours of a flight day, to plan dayparting."""
     s = inputs(spark, source_dir).sources

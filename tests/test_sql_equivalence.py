@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from adstar.plans import model, reports, storage, streams
+from adstar.plans import model, platform, reports, storage, streams
 from compare import compare
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "adstar" / "plans" / "sql"
@@ -18,7 +18,7 @@ JOBS = {path.stem: path for path in sorted(SQL_DIR.glob("*.sql"))}
 
 
 def job(name):
-    for module in (reports, model, storage, streams):
+    for module in (reports, model, storage, streams, platform):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
