@@ -77,15 +77,17 @@ def signatures(docs: DataFrame, size: int, keys: int) -> DataFrame:
 
 
 def neighbourhoods(sets: DataFrame, keys: int) -> DataFrame:
-    """``head, member`` of all documents that share a table key with a smaller one, heads included."""
+    """``head, member`` of all documents that share a table key with a smaller one, heads included.
+
+    Keys are shuffled once, with nothing but a document's id. Few of them have more than one document.
+    """
     table_keys = F.flatten(F.transform(F.slice("keys", 1, keys), lambda a, i: F.transform(
         F.slice("keys", keys + 1, keys), lambda b, j: F.xxhash64(a, b, i * keys + j))))
-    met = (sets.select("doc_id", "n_shingles", F.explode(table_keys).alias("key"))
-           .withColumn("head", F.min("doc_id").over(Window.partitionBy("key")))
-           .where(F.col("head") != F.col("doc_id"))
-           .select("head", F.col("doc_id").alias("member"), "n_shingles").distinct())
-    heads = met.select("head").distinct().join(sets.select(F.col("doc_id").alias("head"), "n_shingles"), "head")
-    return met.unionByName(heads.select("head", F.col("head").alias("member"), "n_shingles"))
+    own = Window.partitionBy("key")
+    met = stage(sets.select("doc_id", F.explode(table_keys).alias("key"))
+                .select("doc_id", F.min("doc_id").over(own).alias("head"), F.max("doc_id").over(own).alias("last"))
+                .where("head <> last").select("head", F.col("doc_id").alias("member")).distinct(), "met")
+    return met.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member").select("head", "member", "n_shingles")
 
 
 def in_blocks(near: DataFrame) -> DataFrame:
