@@ -24,11 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles, the one with the smallest id.
 
-    Repeated rows of a document become one. Rows without an id stay.
+    Repeated rows of a document become one. Different texts that share an id stay if one of them
+    does, and rows without an id stay.
     """
     found = neardup.near_duplicates(docs, size=5, threshold_percent=80)
     kept = found.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
