@@ -29,6 +29,8 @@ SHORTEST_GRAM = 3
 FREQUENT = 100
 #: Most frequent grams that the dictionary keeps; a gram without an entry doesn't grow.
 MOST_GRAMS = 2 ** 18
+#: Different words that a task counts before it hands them on.
+TASK_WORDS = 200_000
 #: Rows of gram lists that a task searches together; a longer list is searched whole.
 LIST_ROWS = 400_000
 
@@ -55,9 +57,9 @@ def word_counts(docs: DataFrame, shortest: int, least: int) -> DataFrame:
             for part in slices(texts):
                 words = folded_letters("\n".join(t for t in texts[part] if t)).split()
                 found.update(w for w in words if len(w) >= shortest)
-            if len(found) > 1_000_000:
-                yield frame(found)
-                found = Counter()
+                if len(found) > TASK_WORDS:
+                    yield frame(found)
+                    found = Counter()
         yield frame(found)
 
     return (docs.select("text").mapInPandas(count, "word string, n long")
