@@ -91,12 +91,6 @@ def constraint_violations(advertiser: DataFrame, campaign: DataFrame,
     ])
 
 
-def repeated_ids(table: DataFrame) -> DataFrame:
-    """Ids occurring in more than one row, with their number of rows."""
-    return (table.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
-
-
 def duplicate_events(events: DataFrame, table_name: str) -> DataFrame:
     """Event ids delivered more than once, with the number of copies and their values."""
     return (events.groupBy("id")
@@ -107,55 +101,39 @@ def duplicate_events(events: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "id", "copies", "campaign_id", "created_at"))
 
 
-def _reasons(rows: DataFrame, table_name: str, checks: list[tuple[str, object]]) -> DataFrame:
-    tagged = [rows.where(cond).select(F.lit(table_name).alias("table_name"), "id",
-                                      F.lit(reason).alias("reason"))
-              for reason, cond in checks]
-    return _union(tagged)
-
-
-def quarantine(advertiser: DataFrame, campaign: DataFrame,
-               impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """One row per (table_name, id, reason) that breaks a source constraint.
+def checked_ids(table: DataFrame, parent: DataFrame | None = None, reference: str | None = None) -> DataFrame:
+    """One row of ``table`` for each id, with ``reasons``: the source constraints that any row of the id breaks.
 
-    Reasons: repeated_id, unknown_campaign, unknown_advertiser, name_too_long,
-    null_required. NULL references are legal.
+    Reasons are repeated_id, null_required and name_too_long where the columns exist, and
+    unknown_campaign or unknown_advertiser for a ``reference`` column that holds no id of
+    ``parent``. NULL references are legal. The table is grouped by id once.
     """
-    def repeated(table: DataFrame, name: str) -> DataFrame:
-        return repeated_ids(table).select(F.lit(name).alias("table_name"), "id",
-                                          F.lit("repeated_id").alias("reason"))
-
-    def unknown(child: DataFrame, column: str, parent: DataFrame, name: str, reason: str) -> DataFrame:
-        # Unknown references are found among the distinct referenced keys (a
-        # partial aggregate), then only rows with those keys are picked out, so
-        # no join is keyed on a hot campaign's raw rows.
-        referenced = child.where(F.col(column).isNotNull()).select(column).distinct()
-        missing = _without_parent(referenced, column, parent)
-        return (child.join(missing, column, "inner").select("id").distinct()
-                .select(F.lit(name).alias("table_name"), "id", F.lit(reason).alias("reason")))
-
-    found = _union([
-        repeated(advertiser, "advertiser"),
-        repeated(campaign, "campaign"),
-        repeated(impressions, "ad_impressions"),
-        repeated(clicks, "ad_clicks"),
-        unknown(impressions, "campaign_id", campaign, "ad_impressions", "unknown_campaign"),
-        unknown(clicks, "campaign_id", campaign, "ad_clicks", "unknown_campaign"),
-        unknown(campaign, "advertiser_id", advertiser, "campaign", "unknown_advertiser"),
-        _reasons(advertiser, "advertiser", [("name_too_long", name_too_long()),
-                                            ("null_required", F.col("name").isNull())]),
-        _reasons(campaign, "campaign", [
-            ("name_too_long", name_too_long()),
-            ("null_required", F.col("name").isNull() | F.col("bid").isNull() | F.col("budget").isNull())]),
-    ])
-    return found.distinct()
-
-
-def staging(table: DataFrame, table_name: str, rejected: DataFrame) -> DataFrame:
-    """One row per id of ``table``, without ids rejected for a reason other than repetition."""
-    bad = (rejected.where((F.col("table_name") == table_name) & (F.col("reason") != "repeated_id"))
-           .select("id").distinct())
-    return table.dropDuplicates(["id"]).join(bad, "id", "left_anti")
+    broken = {}
+    if "name" in table.columns:
+        required = [F.col(c).isNull() for c in ("name", "bid", "budget") if c in table.columns]
+        broken = {"null_required": reduce(Column.__or__, required), "name_too_long": name_too_long()}
+    rows = table
+    if parent is not None:
+        ids, _ = bounded_broadcast(parent.where(F.col("id").isNotNull()).select(F.col("id").alias(reference)).distinct()
+                                   .withColumn("_known", F.lit(True)))
+        rows = table.join(ids, reference, "left")
+        broken[f"unknown_{reference.removesuffix('_id')}"] = F.col(reference).isNotNull() & F.col("_known").isNull()
+    others = [c for c in table.columns if c != "id"]
+    one = rows.groupBy("id").agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies"),
+                                 *[F.max(condition).alias(f"_{reason}") for reason, condition in broken.items()])
+    reasons = F.array_compact(F.array(F.when(F.col("_copies") > 1, "repeated_id"),
+                                      *[F.when(F.col(f"_{reason}"), reason) for reason in broken]))
+    return one.select(*table.columns, reasons.alias("reasons"))
+
+
+def quarantined(checked: DataFrame, table_name: str) -> DataFrame:
+    """``table_name, id, reason`` for each constraint that an id breaks."""
+    return checked.select(F.lit(table_name).alias("table_name"), "id", F.explode("reasons").alias("reason"))
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """Rows that break no constraint, or were only repeated."""
+    return checked.where(F.size(F.array_except("reasons", F.array(F.lit("repeated_id")))) == 0).drop("reasons")
 
 
 def orphan_events(events: DataFrame, campaign_keys: DataFrame, table_name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adstar import schemas
@@ -98,22 +98,38 @@ def source_table_scan(spark: SparkSession, source_dir: str, table: str = "ad_imp
     return rows
 
 
-def source_extract_validated(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the extracts with one row per id and quarantine constraint breakers.
+REASONS = ("repeated_id", "null_required", "name_too_long", "unknown_campaign", "unknown_advertiser")
+
+
+def validate_extracts(spark: SparkSession, folder: str, advertiser: DataFrame, campaign: DataFrame,
+                      impressions: DataFrame, clicks: DataFrame) -> None:
+    """Write ``staging/<table>``, ``quarantine`` and ``violations`` under ``folder``.
 
-    Writes ``staging/<table>`` (one row per id, rows with a reason other than a
-    repeated id left out) and ``quarantine``; returns the stored quarantine.
+    Staging has one row per id, without ids that break a constraint other than being repeated.
+    ``violations`` has the number of ids per table and reason, counted while they are written.
+    Each extract is grouped by id once, into ``checked/<table>``, which the other tables come from.
     """
+    extracts = {"advertiser": (advertiser,), "campaign": (campaign, advertiser, "advertiser_id"),
+                "ad_impressions": (impressions, campaign, "campaign_id"), "ad_clicks": (clicks, campaign, "campaign_id")}
+    counts = []
+    for name, extract in extracts.items():
+        seen = Observation(name)
+        path = table_path(folder, f"checked/{name}")
+        tables.write_table(quality.checked_ids(*extract).observe(
+            seen, *[F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS]), path)
+        counts += [(name, reason, seen.get[reason]) for reason in REASONS if seen.get[reason]]
+        checked = spark.read.parquet(path)
+        tables.write_table(quality.accepted(checked), table_path(folder, f"staging/{name}"))
+        tables.write_table(quality.quarantined(checked, name), table_path(folder, "quarantine"), "append")
+    tables.write_table(spark.createDataFrame(counts, "table_name string, reason string, ids long"), table_path(folder, "violations"))
+
+
+def source_extract_validated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the extracts with one row per id and return the quarantine of ids that break a constraint."""
     s = inputs(spark, source_dir).sources
     folder = job_folder(spark, "source_extract_validated")
-    extracts = {"advertiser": s.advertiser, "campaign": s.campaign,
-                "ad_impressions": s.impressions, "ad_clicks": s.clicks}
-    rejected_path = table_path(folder, "quarantine")
-    tables.write_table(quality.quarantine(s.advertiser, s.campaign, s.impressions, s.clicks), rejected_path)
-    rejected = spark.read.parquet(rejected_path)
-    for name, table in extracts.items():
-        tables.write_table(quality.staging(table, name, rejected), table_path(folder, f"staging/{name}"))
-    return rejected
+    validate_extracts(spark, folder, s.advertiser, s.campaign, s.impressions, s.clicks)
+    return spark.read.parquet(table_path(folder, "quarantine"))
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:

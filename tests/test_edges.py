@@ -141,6 +141,22 @@ def test_constraints_and_quarantine(spark, edge):
                            ("ad_impressions", 12, "unknown_campaign"), ("ad_impressions", 13, "unknown_campaign")}
 
 
+def test_violations_are_counted_while_rows_are_staged(spark, tmp_path):
+    advertiser = spark.createDataFrame([(1, "a"), (2, "b" * 256)], "id long, name string")
+    campaign = spark.createDataFrame([(1, "c", 1.0, 2.0, 1), (2, None, 1.0, 2.0, 9), (3, "d", 1.0, 2.0, None)],
+                                     "id long, name string, bid double, budget double, advertiser_id long")
+    events = spark.createDataFrame([(1, 1), (1, 1), (2, 7), (2, 7), (3, None)], "id long, campaign_id long")
+    storage.validate_extracts(spark, str(tmp_path), advertiser, campaign, events, events.limit(0))
+    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in ("quarantine", "violations")}
+    counted = stored["quarantine"].groupBy("table_name", "reason").count()
+    assert set(rows(counted)) == set(rows(stored["violations"])) == {
+        ("advertiser", "name_too_long", 1), ("campaign", "null_required", 1), ("campaign", "unknown_advertiser", 1),
+        ("ad_impressions", "repeated_id", 2), ("ad_impressions", "unknown_campaign", 1)}
+    kept = {name: {r["id"] for r in spark.read.parquet(str(tmp_path / "staging" / name)).collect()}
+            for name in ("advertiser", "campaign", "ad_impressions", "ad_clicks")}
+    assert kept == {"advertiser": {1}, "campaign": {1, 3}, "ad_impressions": {1, 3}, "ad_clicks": set()}
+
+
 def test_duplicates_listed_with_copies(spark, edge):
     assert sorted(rows(storage.duplicate_event_ids(spark, edge))) == [
         ("ad_clicks", 3, 2, 1, datetime(2024, 1, 31, 8, 0, 45)),
