@@ -27,9 +27,8 @@ DOCUMENTS_PER_LANGUAGE = 300
 #: Most frequent words of those documents that are used for each language.
 WORDS_PER_LANGUAGE = 50_000
 ROUNDS = 4
-#: A longer word is scored in parts of this length.
+#: Letters of a word that are summed at once; in a longer word the sums are then scaled and carried on.
 LONGEST_WORD = 24
-LONGEST_PIECE = 8
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
 
@@ -42,7 +41,7 @@ def vocabulary(path: str) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).removeprefix("▁").lower() for i in range(model.get_piece_size())
               if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +58,7 @@ class PieceModel:
     languages: list[str]
     hashes: np.ndarray
     weights: np.ndarray
+    longest: int  # letters of the longest piece
 
     @classmethod
     def uniform(cls, pieces: list[str], languages: list[str]) -> PieceModel:
@@ -68,7 +68,7 @@ class PieceModel:
             found = np.where(k < lengths, found * _BASE + codes[:, k] + np.uint64(1), found)
         weights = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
         weights[-1] = UNKNOWN
-        return cls(languages, np.sort(found), weights)
+        return cls(languages, np.sort(found), weights, int(lengths.max(initial=1)))
 
     def matches(self, words: list[str]):
         """(end, start, rows, pieces) of all pieces in the words, by end; and the words' lengths."""
@@ -76,7 +76,7 @@ class PieceModel:
         count, width = codes.shape
         by_end: list[list] = [[] for _ in range(width + 1)]
         running = np.zeros((count, width + 1), np.uint64)
-        for size in range(1, min(LONGEST_PIECE, width) + 1):
+        for size in range(1, min(self.longest, width) + 1):
             running = running[:, :width - size + 1] * _BASE + codes[:, size - 1:] + np.uint64(1)
             at = np.minimum(np.searchsorted(self.hashes, running), len(self.hashes) - 1)
             known = self.hashes[at] == running
@@ -98,11 +98,32 @@ class PieceModel:
         return sums
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word (at most ``LONGEST_WORD`` letters) in each language."""
-        if not words:
-            return np.zeros((0, len(self.languages)))
-        by_end, lengths = self.matches(words)
-        return np.log(np.maximum(self.forward(by_end, len(words))[np.arange(len(words)), lengths], 1e-300))
+        """Log probability of each word in each language."""
+        found = np.zeros((len(words), len(self.languages)))
+        short = [k for k, word in enumerate(words) if len(word) <= LONGEST_WORD]
+        if short:
+            by_end, lengths = self.matches([words[k] for k in short])
+            found[short] = np.log(np.maximum(self.forward(by_end, len(short))[np.arange(len(short)), lengths], 1e-300))
+        for k, word in enumerate(words):
+            if len(word) > LONGEST_WORD:
+                found[k] = self.long_word(word)
+        return found
+
+    def long_word(self, word: str) -> np.ndarray:
+        """Log probability of a word of any length: the sums of the last prefixes are scaled and carried on."""
+        total = np.zeros(len(self.languages))
+        recent = np.ones((1, len(self.languages)))  # sums of the prefixes that end before the next letters
+        for begin in range(0, len(word), LONGEST_WORD):
+            known = len(recent)
+            by_end, _ = self.matches([word[begin - known + 1:begin + LONGEST_WORD]])
+            sums = np.concatenate([recent, np.zeros((len(by_end) - known, len(self.languages)))])
+            for end in range(known, len(by_end)):
+                for start, _, pieces in by_end[end]:
+                    sums[end] += sums[start] * self.weights[pieces[0]]
+            last = np.maximum(sums[-1], 1e-300)
+            total += np.log(last)
+            recent = sums[-self.longest:] / last
+        return total
 
     def learn(self, words: list[str], counts: np.ndarray) -> None:
         """One round of expectation maximisation; ``counts[word, language]``."""
@@ -123,11 +144,18 @@ class PieceModel:
 
 
 def letter_words(text: str) -> list[str]:
-    """Words of letters in lower case, long ones in parts."""
+    """Words of letters in lower case; number signs such as a half or a circled one are no letters."""
     found = _WORDS.findall(text.lower())
-    if max(map(len, found), default=0) <= LONGEST_WORD:
+    if "".join(found).isalpha():
         return found
-    return [w[k:k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)]
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
+def parts(words: list[str]) -> list[str]:
+    """The words to learn from, those of more than ``LONGEST_WORD`` letters in parts."""
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[k:k + LONGEST_WORD] for w in words for k in range(0, len(w), LONGEST_WORD)]
 
 
 def train(labelled: DataFrame, path: str, documents: int = DOCUMENTS_PER_LANGUAGE,
@@ -141,11 +169,12 @@ def train(labelled: DataFrame, path: str, documents: int = DOCUMENTS_PER_LANGUAG
 
     def count(batches):
         for batch in in_slices(batches):
-            found = pd.DataFrame({"lang": batch["lang"], "word": [letter_words(t) for t in batch["text"]]})
+            found = pd.DataFrame({"lang": batch["lang"], "word": [parts(letter_words(t)) for t in batch["text"]]})
             yield found.explode("word").dropna().value_counts().rename("n").reset_index()
 
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    rows = (sample.join(F.broadcast(keys), ["lang", "_order"]).select("lang", "text")
+    rows = (sample.join(F.broadcast(keys), ["lang", "_order"])
+            .dropDuplicates(["lang", "_order"]).select("lang", "text")
             .mapInPandas(count, "lang string, word string, n long")
             .groupBy("lang", "word").agg(F.sum("n").alias("n"))
             .withColumn("_n", F.row_number().over(frequent)).where(F.col("_n") <= words)
@@ -165,9 +194,9 @@ def identify(docs: DataFrame, model: PieceModel, held_out: Column | None = None)
 
     The score is the predicted language's share after averaging over the words. A text
     without letters, or a missing one, is ``und`` with score 0. On a tie the first language
-    in alphabetical order wins.
+    in alphabetical order wins. Repeated rows are all returned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.hashes, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.hashes, model.weights, model.longest))
 
     def predict(batches):
         own = PieceModel(*shared.value)

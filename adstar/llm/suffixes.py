@@ -16,6 +16,8 @@ documents share is still spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -167,55 +169,78 @@ def equal_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int]
     return [(int(s), int(e)) for s, e in edges if e - s >= least]
 
 
-def shared_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
-    """``doc_id, start_word, end_word, other_id, other_start``: passages that occur in another document too.
+def compared(regions: DataFrame, docs: DataFrame, least: int, margin: int) -> DataFrame:
+    """``a, b, shift, start, end, cut``: passages in and around ``regions`` that both documents have.
 
-    Words lie between ASCII white space and are compared without the case of A to Z; the end is
-    exclusive. A document has a row for each passage of at least ``least`` words and each neighbour
-    that it was found with. Texts that are missing or shorter share nothing, nor do rows without
-    an id; rows of one id count as one document.
+    Words up to ``margin`` before and behind a region are read. ``cut`` marks a passage that
+    reaches the edge of what was read and may go on behind it.
     """
-    pairs = neighbours(docs, least)
-    turned = F.col("doc_id") > F.col("other_id")
-    # matches on one diagonal belong to one comparison
-    regions = stage(
-        pairs.select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"),
-                     F.when(turned, F.col("other_at")).otherwise(F.col("at")).alias("at"),
-                     F.when(turned, F.col("at") - F.col("other_at")).otherwise(F.col("other_at") - F.col("at")).alias("shift"), "size")
-        .groupBy("a", "b", "shift").agg(F.min("at").alias("low"), F.max(F.col("at") + F.col("size")).alias("high")), "regions")
-    # the words before the first match and behind the last one, as far as any comparison may need
-    reach = F.greatest(F.lit(0), F.col("low") - F.lit(least)), F.col("high") + F.lit(2 * least)
-    wanted = regions.select("a", "b", "shift", F.col("a").alias("doc_id"), F.lit(0).alias("side"), reach[0].alias("start"),
-                            reach[1].alias("end")).unionByName(
-        regions.select("a", "b", "shift", F.col("b").alias("doc_id"), F.lit(1).alias("side"),
-                       (reach[0] + F.col("shift")).alias("start"), (reach[1] + F.col("shift")).alias("end")))
+    low, high = F.greatest(F.lit(0), -F.col("shift"), F.col("low") - margin), F.col("high") + margin
+    key = ["a", "b", "shift"]
+    wanted = regions.select(*key, F.inline(F.array(
+        F.struct(F.col("a").alias("doc_id"), F.lit(0).alias("side"), low.alias("start"), high.alias("end")),
+        F.struct(F.col("b").alias("doc_id"), F.lit(1).alias("side"), (low + F.col("shift")).alias("start"),
+                 (high + F.col("shift")).alias("end")))))
 
     def cut(batches):
         table = WordTable(word_hash)
         for batch in in_slices(batches):
-            last, words, found = None, None, []
+            last, words, found, ends = None, None, [], []
             for text, start, end in zip(batch["text"], batch["start"], batch["end"]):
                 if text != last:
                     last, words = text, hashes(ascii_words(text), table).astype("<u4")
-                found.append(words[max(0, start):end].tobytes())
-            yield batch.drop(columns="text").assign(words=found)
-
-    slices = stage(wanted.join(docs.select("doc_id", "text"), "doc_id").select("a", "b", "shift", "side", "start", "end", "text")
-                   .mapInPandas(cut, "a long, b long, shift long, side int, start long, end long, words binary"), "slices")
-    key = ["a", "b", "shift"]
-    both = (slices.where("side = 0").select(*key, "start", F.col("words").alias("words_a"))
-            .join(slices.where("side = 1").select(*key, F.col("words").alias("words_b")), key))
+                found.append(words[start:end].tobytes())
+                ends.append(end >= len(words))
+            yield batch.drop(columns=["text", "end"]).assign(words=found, last=ends)
+
+    slices = stage(wanted.join(docs.select("doc_id", "text"), "doc_id").select(*key, "side", "start", "end", "text")
+                   .mapInPandas(cut, "a long, b long, shift long, side int, start long, words binary, last boolean"), "slices")
+    own, other = slices.where("side = 0"), slices.where("side = 1")
+    both = (own.select(*key, "start", F.col("words").alias("words_a"), F.col("last").alias("last_a"))
+            .join(other.select(*key, (F.col("start") - F.col("shift")).alias("start"), F.col("words").alias("words_b"),
+                               F.col("last").alias("last_b")), [*key, "start"])
+            .select(*key, "start", "words_a", "words_b", (F.col("last_a") | F.col("last_b")).alias("last")))
 
     def extend(batches):
         for batch in batches:
             rows = []
-            for a, b, shift, start, left, right in batch.itertuples(index=False):
+            for a, b, shift, start, left, right, last in batch.itertuples(index=False):
                 left, right = np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")
-                skip = max(0, -(start + shift))  # words of a that lie before the start of b
-                size = min(len(left) - skip, len(right))
-                for s, e in equal_runs(left[skip:skip + max(0, size)], right[:max(0, size)], least):
-                    s, e = s + start + skip, e + start + skip
-                    rows += [(a, s, e, b, s + shift), (b, s + shift, e + shift, a, s)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start_word", "end_word", "other_id", "other_start"], dtype="int64")
-
-    return both.mapInPandas(extend, "doc_id long, start_word long, end_word long, other_id long, other_start long").distinct()
+                size = min(len(left), len(right))
+                for s, e in equal_runs(left[:size], right[:size], least):
+                    open_before, open_behind = s == 0 and start > max(0, -shift), e == size and not last
+                    rows.append((a, b, shift, s + start, e + start, open_before or open_behind))
+            yield pd.DataFrame(rows, columns=[*key, "start", "end", "cut"]).astype({"cut": bool})
+
+    return both.mapInPandas(extend, "a long, b long, shift long, start long, end long, cut boolean")
+
+
+def shared_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
+    """``doc_id, start_word, end_word, other_id, other_start``: passages that occur in another document too.
+
+    Words lie between ASCII white space and are compared without the case of A to Z; the end is
+    exclusive. A document has a row for each passage of at least ``least`` words and each neighbour
+    that it was found with, and the passage goes on as far as both documents agree. Texts that are
+    missing or shorter share nothing, nor do rows without an id; rows of one id count as one document.
+    """
+    pairs = neighbours(docs, least)
+    turned = F.col("doc_id") > F.col("other_id")
+    # matches on one diagonal belong to one comparison
+    regions = stage(
+        pairs.select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"),
+                     F.when(turned, F.col("other_at")).otherwise(F.col("at")).alias("at"),
+                     F.when(turned, F.col("at") - F.col("other_at")).otherwise(F.col("other_at") - F.col("at")).alias("shift"), "size")
+        .groupBy("a", "b", "shift").agg(F.min("at").alias("low"), (F.max(F.col("at") + F.col("size")) + least).alias("high")), "regions")
+    whole, margin = [], least
+    while True:  # each turn reads 16 times as far, so a text of a million words takes five
+        found = stage(compared(regions, docs, least, margin), "passages")
+        whole.append(found.where("NOT cut"))
+        regions = found.where("cut").groupBy("a", "b", "shift").agg(F.min("start").alias("low"), F.max("end").alias("high"))
+        if found.where("cut").isEmpty():
+            break
+        margin *= 16
+    passages = reduce(DataFrame.unionByName, whole).distinct()
+    own, other = F.col("start"), F.col("start") + F.col("shift")
+    return (passages.select("a", "b", own.alias("at"), other.alias("other"), (F.col("end") - own).alias("size"))
+            .selectExpr("inline(array(named_struct('doc_id', a, 'start_word', at, 'end_word', at + size, 'other_id', b, 'other_start', other), "
+                        "named_struct('doc_id', b, 'start_word', other, 'end_word', other + size, 'other_id', a, 'other_start', at)))"))

@@ -19,6 +19,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
 
 import ahocorasick
 import numpy as np
@@ -46,14 +47,17 @@ REPORTS = ["said", "says", "called", "calls", "wrote", "quoted", "claimed", "sag
 CLAUSES = {"insult": 0.9, "aimed_insult": 0.95, "threat": 0.9, "negated": 0.5, "reported": 0.5}
 #: Documents that the assumed share counts for.
 ASSUMED = 2
+#: Toxic documents that a word beginning must be in to be learned.
+LEAST_DOCUMENTS = 4
 #: Word beginnings that may be taken for insults by chance, for each number of documents that they are in.
 CHANCE = 0.1
 
 _STEMS = range(4, 9)
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
-#: Characters before and after a match that are read.
-_BEFORE, _AFTER = 100, 50
+_WORD_OR_END = re.compile(rf"{_WORD.pattern}|{_CLAUSE_END.pattern}")
+#: Words over which a negation, reported speech and a target reach an insult, and an insult or threat its target.
+NEGATION_REACH, REPORT_REACH, TARGET_REACH = 4, 8, 4
 
 
 def within(symbol: str, words: int) -> Callable[[int, str], int]:
@@ -72,7 +76,26 @@ def compose(*parts: Callable[[int, str], int]) -> Callable[[tuple, str], tuple]:
     return step
 
 
-_STEP = compose(within("negation", 4), within("report", 8), within("target", 4), within("threat", 4), within("insult", 4))
+_STEP = compose(within("negation", NEGATION_REACH), within("report", REPORT_REACH), within("target", TARGET_REACH),
+                within("threat", TARGET_REACH), within("insult", TARGET_REACH))
+
+
+def words_before(text: str, start: int) -> list[str]:
+    """The words of the clause before ``start`` that can still reach it."""
+    most, chars = max(NEGATION_REACH, REPORT_REACH, TARGET_REACH), 100
+    while True:
+        begin = max(0, start - chars)
+        parts = _CLAUSE_END.split(text[begin:start])
+        words = _WORD.findall(parts[-1])
+        if not begin or len(parts) > 1 or len(words) > most:  # the first of more words may be cut
+            return words[-most:]
+        chars *= 4
+
+
+def words_after(text: str, end: int) -> list[str]:
+    """The words of the clause from ``end`` on that a match before them can reach."""
+    words = (m.group() for m in islice(_WORD_OR_END.finditer(text, end), TARGET_REACH))
+    return list(takewhile(lambda word: not _CLAUSE_END.match(word), words))
 
 
 def clause_name(symbols: list[str], at: int) -> str | None:
@@ -128,20 +151,21 @@ class Grammar:
             if start <= last or how == "+" and len(endings[text[start:end]]) < 2:
                 continue
             last = start
-            before = _CLAUSE_END.split(text[max(0, start - _BEFORE):start])[-1]
-            after = _CLAUSE_END.split(text[end:end + _AFTER])[0]
-            left = [self.symbols.get(w, "other") for w in _WORD.findall(before)]
+            left = [self.symbols.get(w, "other") for w in words_before(text, start)]
             own = "threat" if self.symbols.get(text[start:end]) == "threat" else "insult"
-            right = [self.symbols.get(w, "other") for w in _WORD.findall(after)]
+            right = [self.symbols.get(w, "other") for w in words_after(text, _WORD.match(text, start).end())]
             if name := clause_name([*left, own, *right], len(left)):
                 found[name] += 1
         return found
 
     def score(self, text: str | None) -> float:
-        """0 to 1: the chance that not all of the matched clauses are harmless."""
+        """0 to 1: the chance that not all of the matched clauses are harmless.
+
+        Clauses of one kind in one text are not independent, so each further one adds less.
+        """
         harmless = 1 - self.weights["none"]
         for name, count in self.clauses(text or "").items():
-            harmless *= (1 - self.weights[name]) ** min(count, 3)
+            harmless *= (1 - self.weights[name]) ** (1 + math.log2(count))
         return 1 - harmless
 
 
@@ -177,7 +201,7 @@ def learn(labelled: DataFrame) -> Grammar:
     """Learn insults and clause weights from ``text, toxic``.
 
     A word beginning counts as an insult if it is in more toxic documents of different origin than
-    chance would explain, in at least 2% of them, and in next to none of the others. No labels at all leave the assumed
+    chance would explain, and in next to none of the others. No labels at all leave the assumed
     weights and the public list. ``sampled_labels`` bounds how many documents are read.
     """
     sample = stage(labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic"), "labelled")
@@ -192,7 +216,7 @@ def learn(labelled: DataFrame) -> Grammar:
         # stems in as many documents: that many would be in toxic ones alone by chance
         family = F.col("stem").endswith("+")
         alike = seen.groupBy((F.col("toxic") + F.col("other")).alias("total"), family.alias("family")).agg(F.count(F.lit(1)).alias("alike"))
-        rows = (seen.where((F.col("toxic") >= max(4, 0.02 * toxic)) & (F.col("other") <= F.when(family, 0.1).otherwise(0.02) * F.col("toxic")))
+        rows = (seen.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("other") <= F.when(family, 0.1).otherwise(0.02) * F.col("toxic")))
                 .join(alike, (F.col("toxic") + F.col("other") == F.col("total")) & (family == F.col("family")))
                 .where(F.log("alike") + F.col("toxic") * math.log(share) < math.log(CHANCE)).select("stem").collect())
         for stem in sorted((r["stem"] for r in rows), key=lambda s: (len(s.rstrip("+")), s)):

@@ -139,12 +139,42 @@ def test_quality_measures_and_verdicts(docs, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def plain_measures(text):
+    words, lines = (text or "").encode().split(), (text or "").split("\n")
+    windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+    again = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+    lines = [line for line in lines if line.encode().split()]
+    return (len(words), sum(len(w.decode()) for w in words), sum(c in "#*$%&|<>" for c in text or ""),
+            sum(line in lines[:k] for k, line in enumerate(lines)), len(again))
+
+
+def test_quality_measures_equal_brute_force(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["a", "b", "é", "#", " ", " ", "\n", "\t", "\u00a0", "|"], k=rng.randrange(120))) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    for row in quality.judge_quality(rows).collect():
+        n_words, *_, again = expected = plain_measures([*texts, None][row["doc_id"]])
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == expected
+        assert row["base_failed"] == (n_words < 50 or 100 * again > 50 * n_words)
+        assert not (row["base_failed"] and row["kept"])
+
+
+def test_rejected_texts_are_not_counted_further(docs):
+    order = [rule.name for rule in quality.RULES]
+    m = quality.Measures("only four words here", quality.WordTable(quality.word_hash))
+    assert quality.first_rejection(m, list(quality.RULES)) == "too_short"
+    assert set(m) == {"words", "n_words"}
+    verdicts = {r["doc_id"]: (r["kept"], r["rejected_by"]) for r in quality.judge_quality(docs, measured=False, order=order).collect()}
+    assert verdicts == {r["doc_id"]: (r["kept"], r["rejected_by"]) for r in quality.judge_quality(docs, order=order).collect()}
+    assert verdicts[8] == (False, "too_short") and verdicts[1] == (True, None)
+
+
 def test_languages_are_told_apart(spark, none):
     languages = {"aa": ["kato", "mika", "tomika", "kami"], "bb": ["schwer", "bracht", "scherb", "wracht"]}
     rows = [(i, " ".join(random.Random(i).choices(languages[lang], k=20)), lang) for i in range(40) for lang in [["aa", "bb"][i % 2]]]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.train(labelled, sentencepieces.model_path())
-    seen = spark.createDataFrame([(1, "mikato kamika"), (2, "brachtscher"), (3, None), (4, "12 %"), (5, "")], "doc_id long, text string")
+    seen = spark.createDataFrame([(1, "mikato kamika"), (2, "brachtscher"), (3, None), (4, "12 % \u00bd \u2460 x\u00b2"[:8]), (5, "")], "doc_id long, text string")
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(seen, model).collect()}
     assert found == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
     assert language.identify(none, model).count() == 0
@@ -158,6 +188,24 @@ def test_forward_sums_over_all_segmentations():
     assert np.exp(model.log_probabilities(["aba"]))[0, 0] == pytest.approx(0.25 ** 3 + 2 * 0.25 ** 2)
 
 
+def test_long_words_are_summed_whole():
+    model = language.PieceModel.uniform(["a", "ab", "b", "ba", "bab"], ["x", "y"])
+    model.weights[:-1] = np.random.default_rng(3).random((5, 2)) / 2
+    word = "".join(random.Random(4).choices("ab", k=75)) + "c"
+    by_end, lengths = model.matches([word])
+    whole = np.log(model.forward(by_end, 1)[0, lengths[0]])
+    assert model.log_probabilities(["ab", word])[1] == pytest.approx(whole)
+    assert np.isfinite(model.log_probabilities(["abc" * 5_000])).all()
+
+
+def test_secrets_without_digits_and_in_long_runs():
+    # made-up secrets
+    for text, secret in [("with password=mellon and more", "mellon"), ("1 2 3 " * 200 + "password=ab12cd34ef56 for the host " + "4 5 6 " * 200, "ab12cd34ef56")]:
+        (_, spans), = pii.find_spans([text])
+        assert [text[a:b] for a, b, kind in spans if kind == "secret"] == [secret]
+    assert pii.find_spans(["set color=red and name=value now"]) == [([], [])]
+
+
 def test_personal_data_spans(docs, none):
     # made-up personal data
     text = "é a.b@c.de and 10.0.0.1 or 999.1.1.1, 4111 1111 1111 1111 call +1 (212) 555-0123. password=ab12cd34ef56ab78"
@@ -219,6 +267,18 @@ def test_shared_passages_equal_brute_force(docs, none):
     assert suffixes.shared_passages(none).count() == 0
 
 
+def test_passages_are_reported_whole(spark):
+    # documents 1 and 3 are the same; document 2 has all but their middle, so matches of 1 and 3 begin there
+    words = prose(40, 3_000).split()
+    other = words[:1_400] + prose(41, 200).split() + words[1_600:]
+    texts = {1: " ".join(words), 2: " ".join(other), 3: " ".join(words)}
+    rows = suffixes.shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["start_word"], r["end_word"], r["other_id"], r["other_start"]) for r in rows}
+    assert len(found) == len(rows) and (1, 0, 3_000, 3, 0) in found and (3, 0, 3_000, 1, 0) in found
+    assert found <= {(a, *span, b, span[0]) for a in texts for b in texts for span in
+                     ([(0, 3_000)] if {a, b} == {1, 3} else [(0, 1_400), (1_600, 3_000)])}
+
+
 @pytest.mark.parametrize("batch", ["10000", "7"])
 def test_passages_around_a_common_phrase_are_all_found(spark, batch):
     # pairs of documents share some words before or behind a phrase that all documents have
@@ -249,6 +309,25 @@ def test_clauses_are_named_by_what_surrounds_the_insult():
     assert grammar.score(None) == grammar.score("") < 0.1 and grammar.score("you stupid loser") > 0.9
 
 
+def test_clauses_are_read_to_their_ends():
+    # made-up insults
+    grammar = toxicity.Grammar(["teac"])
+    assert dict(grammar.clauses("a teacher came")) == {"insult": 1}
+    long = "extraordinarily-" * 12
+    assert dict(grammar.clauses(f"not {long[:-1]}\t{' ' * 300}idiot")) == {"insult": 1}
+    assert dict(grammar.clauses(f"not {' ' * 300}idiot")) == {"negated": 1}
+    assert dict(grammar.clauses(f"idiot {'x' * 80} you")) == {"aimed_insult": 1}
+    assert dict(grammar.clauses("idiot in a country so youthful")) == {"insult": 1}
+
+
+def test_toxicity_of_odd_rows(spark, docs, none):
+    grammar = toxicity.Grammar()
+    score = toxicity.toxicity(toxicity.F.col("text"), grammar)
+    found = docs.withColumn("score", score).collect()
+    assert len(found) == docs.count() and all(r["score"] == grammar.score(r["text"]) and 0 <= r["score"] <= 1 for r in found)
+    assert none.withColumn("score", score).count() == 0
+
+
 def test_insults_are_learned_from_labels(spark):
     # made-up insult "zorg" with endings that vary
     rows = [(prose(i, 40) + (f" zorgi{'abcdef'[i % 6]}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(200)]
