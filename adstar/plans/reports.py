@@ -8,11 +8,13 @@ aggregated rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adstar.functions.columns import percent_or_zero, zero_if_null
-from adstar.operators import attribution, billing
+from adstar.operators import attribution, billing, forecast
 from adstar.operators import campaigns as camp
 from adstar.operators import events as ev
 from adstar.operators import kpis
@@ -256,3 +258,15 @@ def hourly_spend_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """How a campaign's spend spreads over the hours of a flight day, to plan dayparting."""
     s = inputs(spark, source_dir).sources
     return kpis.hourly_spend_curve(s.impressions, s.campaign)
+
+
+def campaign_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each change of a campaign did to its delivery, CTR and spend."""
+    s = inputs(spark, source_dir).sources
+    return billing.change_effect(s.impressions, s.clicks, billing.price_periods(s.campaign, s.campaign_updates))
+
+
+def spend_forecast(spark: SparkSession, source_dir: str, at: date = date(2026, 12, 15), last: date = date(2026, 12, 31)) -> DataFrame:
+    """Expected spend of every campaign from ``at`` to ``last``, to warn before its budget runs out."""
+    data = inputs(spark, source_dir)
+    return forecast.spend_forecast(data.daily_impressions(), data.sources.campaign, at, last)
