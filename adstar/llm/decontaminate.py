@@ -4,22 +4,27 @@ A document and a benchmark item that share a run of five words are tiled: the lo
 of words that both have and no tile covers yet becomes the next tile, until none of five
 words is left. The share of the item under tiles tells how much of it the document holds,
 even when its sentences come in another order. Runs are found by Karp-Rabin hashes of five
-words. Case and punctuation don't count.
+words. Case and punctuation don't count. An item of fewer words counts where it makes up a
+whole line of a document.
 
-The benchmark is a stated set of queries. It goes to the workers in blocks of bounded size,
-and each block is held against all documents.
+The benchmark is a stated set of queries. It is read and sent to the workers in blocks of
+bounded size. Each block is held against all documents in a pass of its own, so no task has
+more than one block in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from adstar.llm.words import WordTable, ascii_words, hashes, plain_word_hash, shingle_hashes
+from adstar.session import stage
 
 #: Words in the shortest tile.
 LEAST = 5
@@ -72,11 +77,25 @@ class ItemIndex:
         hashed = np.concatenate([np.zeros(0, np.uint64), *runs])
         order = np.argsort(hashed, kind="stable")
         self.runs, self.owners = hashed[order], owners[order]
+        self.lines: dict[bytes, list[int]] = {}
+        for k, item in enumerate(self.items):
+            if 0 < len(item) < LEAST:
+                self.lines.setdefault(item.tobytes(), []).append(k)
         self.seen = np.zeros(1 << int(_FILTER_BITS), bool)
         self.seen[self.runs >> (np.uint64(64) - _FILTER_BITS)] = True
 
     def held(self, text: str | None, coverage: float) -> list[dict]:
         """Items of which the text holds at least the share ``coverage``."""
+        return self.held_lines(text) + self.held_tiles(text, coverage)
+
+    def held_lines(self, text: str | None) -> list[dict]:
+        """Items of fewer than ``LEAST`` words that are a line of the text."""
+        if not self.lines or not text:
+            return []
+        lines = {plain_words(line, self.table).tobytes() for line in text.splitlines()}
+        return [{"item_id": self.ids[k], "coverage": 1.0} for line in lines & self.lines.keys() for k in self.lines[line]]
+
+    def held_tiles(self, text: str | None, coverage: float) -> list[dict]:
         words = plain_words(text, self.table)
         if len(words) < LEAST or not len(self.runs):
             return []
@@ -116,17 +135,12 @@ def item_blocks(benchmark: DataFrame, most_chars: int = BLOCK_CHARS) -> Iterator
         yield ids, texts
 
 
-def held_items(text: Column, docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> Column:
-    """Array of ``item_id, coverage`` for the benchmark items that a whole text holds.
-
-    Empty for missing texts and for an empty benchmark. Items of fewer than five words are
-    ordinary phrases and never count as held.
-    """
+def searches(text: Column, benchmark: DataFrame, coverage: float, most_chars: int) -> Iterator[Column]:
+    """For each block of the benchmark, an array of ``item_id, coverage`` for the items that a whole text holds."""
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    context = docs.sparkSession.sparkContext
 
-    def column(ids: list, texts: list) -> Column:
-        shared = context.broadcast((ids, texts))
+    def column(block: tuple[list, list]) -> Column:
+        shared = benchmark.sparkSession.sparkContext.broadcast(block)
 
         @F.pandas_udf(f"array<struct<item_id:{kind},coverage:double>>")
         def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -136,12 +150,24 @@ def held_items(text: Column, docs: DataFrame, benchmark: DataFrame, coverage: fl
 
         return search(text)
 
-    blocks = [column(*block) for block in item_blocks(benchmark)]
-    empty = F.array().cast(f"array<struct<item_id:{kind},coverage:double>>")
-    return F.concat(*blocks) if blocks else empty
+    return map(column, item_blocks(benchmark, most_chars))
+
 
+def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, most_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id, item_id, coverage``: a row for each benchmark item that a document holds.
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``doc_id, item_id, coverage``: a row for each benchmark item that a document holds."""
-    return (docs.select("doc_id", F.explode(held_items(F.col("text"), docs, benchmark, coverage)).alias("held"))
-            .select("doc_id", "held.item_id", "held.coverage"))
+    Missing texts hold nothing, and an empty benchmark gives no rows. Repeated rows of a document
+    are searched each.
+    """
+    found = [docs.select("doc_id", F.explode(held).alias("held")).select("doc_id", "held.item_id", "held.coverage")
+             for held in searches(F.col("text"), benchmark, coverage, most_chars)]
+    empty = docs.sparkSession.createDataFrame([], StructType(
+        [docs.schema["doc_id"], benchmark.schema["item_id"], StructField("coverage", DoubleType())]))
+    return reduce(DataFrame.unionByName, found) if found else empty
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, most_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Documents that hold no item of the benchmark, with all their columns."""
+    for k, held in enumerate(searches(F.col("text"), benchmark, coverage, most_chars)):
+        docs = (stage(docs, "decontaminated") if k else docs).where(F.size(held) == 0)
+    return docs

@@ -5,11 +5,13 @@ next to nothing. Here two small collections of short keys are computed, and ever
 of one key from each makes the key of a table: ``k * k`` tables from ``2 * k`` keys.
 Two documents that meet in a table are candidates.
 
-Documents that share a table key are gathered around the smallest of them. All pairs of
-such a neighbourhood are compared on their full sets, in blocks of bounded size, so a
-group of many thousand copies is spread over many tasks and no pair is written out:
-a block returns one link for each document at most. Documents with equal sets are one
-document until the end.
+Documents that share a table key are gathered around the smallest of them, the head. A
+neighbourhood is compared on full sets, in blocks of bounded size that each hold the head
+too. Documents that this links with the head need no comparison with each other any more;
+the rest, usually few, are compared with all blocks. So a group of many million copies is
+spread over many tasks, its texts are read a few times only, and no link is lost. A block
+returns one link for each document at most. Documents with equal sets are one document
+until the end.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from adstar.llm.components import components
 from adstar.llm.words import WordTable, ascii_words, hashes, in_slices, mixed, shingle_hashes, word_hash
@@ -77,30 +78,52 @@ def signatures(docs: DataFrame, size: int, keys: int) -> DataFrame:
 
 
 def neighbourhoods(sets: DataFrame, keys: int) -> DataFrame:
-    """``head, member`` of all documents that share a table key with a smaller one, heads included.
+    """``head, member, n_shingles`` of all documents that share a table key with a smaller one, heads included.
 
-    Keys are shuffled once, with nothing but a document's id. Few of them have more than one document.
+    Each key's smallest and largest id are aggregated before the shuffle. Few keys have more
+    than one document, and a key that many share is split by the skew-join rule.
     """
     table_keys = F.flatten(F.transform(F.slice("keys", 1, keys), lambda a, i: F.transform(
         F.slice("keys", keys + 1, keys), lambda b, j: F.xxhash64(a, b, i * keys + j))))
-    own = Window.partitionBy("key")
-    met = stage(sets.select("doc_id", F.explode(table_keys).alias("key"))
-                .select("doc_id", F.min("doc_id").over(own).alias("head"), F.max("doc_id").over(own).alias("last"))
-                .where("head <> last").select("head", F.col("doc_id").alias("member")).distinct(), "met")
-    return met.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member").select("head", "member", "n_shingles")
-
-
-def in_blocks(near: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into blocks and repeat a member for every pair of blocks that it is in."""
-    blocks = near.groupBy("head").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(0)))
-                      .otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own"))))
-    return (near.join(blocks, "head").withColumn("own", own).select("head", "member", "blocks", "own", other.alias("other"))
-            .select("head", "member",
-                    F.when(F.col("blocks") <= 2, 0).otherwise(F.least("own", "other")).alias("first"),
-                    F.when(F.col("blocks") <= 2, 0).otherwise(F.greatest("own", "other")).alias("second")))
+    expanded = sets.select("doc_id", F.explode(table_keys).alias("key"))
+    shared = stage(expanded.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+                   .where("head <> last").select("key", "head"), "shared-keys")
+    met = expanded.join(shared, "key").select("head", F.col("doc_id").alias("member")).distinct()
+    return stage(met.join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member")
+                 .select("head", "member", "n_shingles"), "neighbourhoods")
+
+
+def block_count() -> Column:
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def with_heads(near: DataFrame, large: DataFrame) -> DataFrame:
+    """``head, member, first, second``: neighbourhoods dealt into blocks, each with the head.
+
+    ``large`` holds ``head, blocks`` of the neighbourhoods that one task can't compare.
+    """
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.when(F.col("member") == F.col("head"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("member"), blocks).cast("int")))
+    return near.join(large, "head", "left").select("head", "member", F.explode(own).alias("first"), F.lit(0).alias("second"))
+
+
+def rest_with_all(near: DataFrame, large: DataFrame, links: DataFrame) -> DataFrame:
+    """``head, member, first, second``: pairs of blocks with every pair that includes a document not linked with the head."""
+    done = links.where("root = head").select("head", F.col("node").alias("member"), F.lit(1).alias("done"))
+    members = stage(near.where("member <> head").join(large.select("head"), "head").join(done, ["head", "member"], "left")
+                    .withColumn("rest", F.col("done").isNull()).drop("done"), "large-neighbourhoods")
+    counts = stage(members.groupBy("head", "rest").agg(block_count().alias("blocks")).groupBy("head")
+                   .agg(F.sum(F.when(F.col("rest"), F.col("blocks")).otherwise(0)).cast("int").alias("rest_blocks"),
+                        F.sum("blocks").cast("int").alias("blocks")).where("rest_blocks > 0"), "rest-blocks")
+    # the blocks of the rest come first
+    within = F.pmod(F.xxhash64("member"), F.when(F.col("rest"), F.col("rest_blocks")).otherwise(F.col("blocks") - F.col("rest_blocks")))
+    own = F.when(F.col("rest"), within).otherwise(F.col("rest_blocks") + within).cast("int")
+    partners = F.when(F.col("blocks") == 1, F.array(F.lit(0))).when(
+        F.col("rest"), F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own"))).otherwise(
+        F.sequence(F.lit(0), F.col("rest_blocks") - 1))
+    return (members.join(counts, "head").withColumn("own", own).select("head", "member", "own", F.explode(partners).alias("other"))
+            .select("head", "member", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -163,15 +186,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold_percent: int = 80)
                  .groupBy("set_a", "set_b", "n_shingles")
                  .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "distinct-sets")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("member")
         table = WordTable(word_hash)
         found = linked(group["member"].to_numpy(), [shingle_set(t, size, table) for t in group["text"]], threshold_percent)
-        return pd.DataFrame(found, columns=["node", "root"], dtype="int64")
+        return pd.DataFrame(found, columns=["node", "root"], dtype="int64").assign(head=key[0])
 
     texts = docs.select(F.col("doc_id").alias("member"), "text")
-    links = (in_blocks(neighbourhoods(sets, keys)).join(texts, "member")
-             .groupBy("head", "first", "second").applyInPandas(compare, "node long, root long"))
+
+    def links_of(blocks: DataFrame) -> DataFrame:
+        return stage(blocks.join(texts, "member").groupBy("head", "first", "second")
+                     .applyInPandas(compare, "node long, root long, head long"), "block-links")
+
+    near = neighbourhoods(sets, keys)
+    large = stage(near.groupBy("head").agg(block_count().alias("blocks")).where("blocks > 2"), "large-heads")
+    links = links_of(with_heads(near, large))
+    if not large.isEmpty():
+        links = links.unionByName(links_of(rest_with_all(near, large, links)))
+    links = links.select("node", "root")
     roots = components(links)
     of_sets = (sets.join(roots, sets["doc_id"] == roots["node"], "left")
                .select("set_a", "set_b", "n_shingles", F.coalesce("root", "doc_id").alias("_root")))

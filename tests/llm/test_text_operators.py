@@ -66,6 +66,27 @@ def test_near_duplicates_equal_brute_force(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_large_groups_equal_brute_force(spark, monkeypatch):
+    """Made-up chains of edits: far ends are no copies of the head, but linked through others."""
+    monkeypatch.setattr(neardup, "BLOCK_DOCUMENTS", 4)
+    rng, texts = random.Random(5), {}
+    for start in (0, 100):
+        words = prose(70 + start, 60).split()
+        for k in range(40):
+            if k % 3 == 0:
+                words[rng.randrange(60)] = prose(1000 + start + k, 1)
+            texts[start + k] = " ".join(words + prose(2000 + start + k, 1).split())
+    found = neardup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 80).collect()
+    sets = {i: shingles(t) for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for _ in texts:
+        for a in texts:
+            for b in texts:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    root[a] = min(root[a], root[b])
+    assert {r["doc_id"]: r["component_id"] for r in found} == root
+
+
 def test_links_of_a_block_equal_brute_force():
     rng = np.random.default_rng(5)
     base = rng.integers(1, 2 ** 60, 100).astype(np.uint64)
@@ -236,6 +257,19 @@ def test_reordered_benchmark_items_are_found(spark, docs, none):
     assert decontaminate.contaminated(held, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_in_many_blocks(spark, docs):
+    items = [(k, prose(30 + k, 25)) for k in range(6)] + [(6, "Blue, if wet!"), (7, ""), (8, "?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(k, prose(60 + k, 20) + " " + text) for k, text in items[:6]] + [(6, "so\nblue if  wet\nthen"), (7, "is it blue if wet"), (8, None)]
+    held = spark.createDataFrame(rows, "doc_id long, text string")
+    for most_chars in (1, 300, decontaminate.BLOCK_CHARS):
+        found = decontaminate.contaminated(held, benchmark, most_chars=most_chars).select("doc_id", "item_id").collect()
+        assert sorted(map(tuple, found)) == [(k, k) for k in range(7)]
+        kept = decontaminate.without_items(held, benchmark, most_chars=most_chars)
+        assert kept.columns == held.columns and {r["doc_id"] for r in kept.collect()} == {7, 8}
+    assert decontaminate.without_items(docs, benchmark).count() == docs.count()
+
+
 def test_tiles_are_the_longest_first():
     a, b = np.arange(1, 21, dtype=np.uint64), np.concatenate([np.arange(11, 21), [99], np.arange(1, 9)]).astype(np.uint64)
     assert decontaminate.tiles(a, b) == [(10, 0, 10), (0, 11, 8)]
