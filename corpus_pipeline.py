@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    held = decontaminate.held_items(F.col("text"), docs, table(spark, folder, "benchmark"))
-    return docs.where(F.size(held) == 0)
+    return decontaminate.without_items(docs, table(spark, folder, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
