@@ -17,6 +17,7 @@ until the end.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from adstar.session import stage
 HALF_KEY = 3
 #: Accepted share of missed pairs among those exactly at the threshold.
 MISSED = 1e-3
+#: Short keys of the first collection whose tables a task handles together.
+KEYS_AT_A_TIME = 3
 #: Documents and shingles in a block; a task compares two blocks.
 BLOCK_DOCUMENTS = 500
 BLOCK_SHINGLES = 1_000_000
@@ -83,9 +86,15 @@ def neighbourhoods(sets: DataFrame, keys: int) -> DataFrame:
     Each key's smallest and largest id are aggregated before the shuffle. Few keys have more
     than one document, and a key that many share is split by the skew-join rule.
     """
-    table_keys = F.flatten(F.transform(F.slice("keys", 1, keys), lambda a, i: F.transform(
-        F.slice("keys", keys + 1, keys), lambda b, j: F.xxhash64(a, b, i * keys + j))))
-    expanded = sets.select("doc_id", F.explode(table_keys).alias("key"))
+    def expand(first: int) -> DataFrame:
+        """Keys of the tables that start with some of the first collection's short keys."""
+        own = F.slice("keys", first + 1, min(KEYS_AT_A_TIME, keys - first))
+        table_keys = F.flatten(F.transform(own, lambda a, i: F.transform(
+            F.slice("keys", keys + 1, keys), lambda b, j: F.xxhash64(a, b, (i + first) * keys + j))))
+        return sets.select("doc_id", F.explode(table_keys).alias("key"))
+
+    # nearly all keys are distinct, so a task that aggregated all tables' keys would fill its memory with them
+    expanded = reduce(DataFrame.unionByName, map(expand, range(0, keys, KEYS_AT_A_TIME)))
     shared = stage(expanded.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
                    .where("head <> last").select("key", "head"), "shared-keys")
     met = expanded.join(shared, "key").select("head", F.col("doc_id").alias("member")).distinct()
