@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adstar import schemas
 from adstar.functions.columns import to_second
-from adstar.operators.events import BROADCAST_CAMPAIGN_ROWS, bounded_broadcast, distinct_events, timed
+from adstar.operators.events import BROADCAST_CAMPAIGN_ROWS, bounded_broadcast, distinct_events, tasks_for, timed
 
 FACT_COLUMNS = {
     "impressions": schemas.FACT_IMPRESSIONS.fieldNames(),
@@ -68,13 +68,16 @@ def with_flight(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
                            keep_source_id: bool = False,
-                           max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS) -> tuple[DataFrame, bool]:
+                           max_broadcast_rows: int = BROADCAST_CAMPAIGN_ROWS,
+                           tasks: int | None = None) -> tuple[DataFrame, bool]:
     """Fact rows dealt out by time with a single shuffle, when the campaigns allow.
 
     A redelivered copy repeats its time as well as its id, so range-partitioning
     the events on ``(created_at, id)`` puts copies in the same task: duplicates
     are removed there without another shuffle, the campaign attributes are joined
-    by broadcast, and each task holds one range of time, which the writer sorts. The
+    by broadcast, and each task holds one range of time, which the writer sorts. A range
+    has about ``TASK_EVENTS`` events; give the number of ``tasks`` when counting the events
+    would repeat costly work. The
     broadcast happens only after counting the campaign rows; above ``max_broadcast_rows``
     the plain build is returned instead. Returns ``(rows, in_time_ranges)``.
     """
@@ -82,7 +85,7 @@ def time_ordered_fact_rows(events: DataFrame, campaigns: DataFrame, kind: str,
     if not small:
         return fact_rows(events, campaigns, kind, keep_source_id), False
     enriched = (timed(events)
-                .repartitionByRange("created_at", "id")
+                .repartitionByRange(tasks or tasks_for(events), "created_at", "id")
                 .dropDuplicates(["created_at", "id"])
                 .join(attributes, "campaign_id", "inner")
                 .withColumn("timestamp", to_second("created_at")))

@@ -35,7 +35,7 @@ from adstar import schemas
 from adstar.functions.columns import day_of, month_key, ntz_literal
 from adstar.operators import campaigns as camp
 from adstar.operators.calendar import time_dimension
-from adstar.operators.events import campaign_keys, daily_counts, valid_events
+from adstar.operators.events import campaign_keys, daily_counts, tasks_for, valid_events
 from adstar.operators.facts import time_ordered_fact_rows
 from adstar.session import checkpoint_dir, staged, table_path
 from adstar.sources import tables
@@ -348,7 +348,8 @@ def refresh(wh: Warehouse, campaigns: DataFrame, impressions: DataFrame, clicks:
     for kind, events in (("impressions", impressions), ("clicks", clicks)):
         # The anti-join against stored ids is the costly step, so its result is staged
         # in the shared checkpoint folder; the rollup and the fact below both read it.
-        rows, _ = time_ordered_fact_rows(new_events(wh, kind, events, keys), campaigns, kind, keep_source_id=True)
+        rows, _ = time_ordered_fact_rows(new_events(wh, kind, events, keys), campaigns, kind, keep_source_id=True,
+                                         tasks=tasks_for(events))
         with staged(rows, f"new-{kind}") as new:
             days = touched_days(new, "timestamp") | wh.stored(kind).due
             rewritten[ROLLUPS[kind]] = recount_days(wh, kind, days, new)
