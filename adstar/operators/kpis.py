@@ -20,7 +20,7 @@ from adstar.functions.columns import (
     weekday,
     zero_if_null,
 )
-from adstar.operators.events import known, timed
+from adstar.operators.events import known, spread, tasks_for, timed
 
 COST = "decimal(31,2)"
 TOTAL = "decimal(38,2)"
@@ -299,8 +299,9 @@ def ctr_by_hour(impressions: DataFrame, clicks: DataFrame, keys: DataFrame) -> D
     directly; the counts are then checked against the known campaigns.
     """
     def per_hour(events: DataFrame, name: str) -> DataFrame:
-        counts = (events.where(F.col("campaign_id").isNotNull() & F.col("created_at").isNotNull())
-                  .groupBy("campaign_id", F.hour("created_at").alias("hour"))
+        hours = timed(events).select("campaign_id", F.hour("created_at").alias("hour"), "id")
+        counts = (spread(hours, tasks_for(events))
+                  .groupBy("campaign_id", "hour")
                   .agg(F.count_distinct("id").alias(name)))
         return known(counts, keys)
 
@@ -380,8 +381,9 @@ def hourly_spend_curve(impressions: DataFrame, campaign: DataFrame) -> DataFrame
     A missing flight date leaves that side open. Only days with spend count, and each weighs
     the same. A campaign has one bid, so shares of spend are shares of impressions.
     """
-    hourly = (timed(impressions)
-              .groupBy("campaign_id", day_of("created_at").alias("day"), F.hour("created_at").alias("hour"))
+    hours = timed(impressions).select("campaign_id", day_of("created_at").alias("day"), F.hour("created_at").alias("hour"), "id")
+    hourly = (spread(hours, tasks_for(impressions))
+              .groupBy("campaign_id", "day", "hour")
               .agg(F.count_distinct("id").alias("n")))
     flights = campaign.where(F.col("bid") != 0).select(F.col("id").alias("campaign_id"), "bid", "start_date", "end_date")
     in_flight = (F.coalesce(F.col("start_date") <= F.col("day"), F.lit(True))

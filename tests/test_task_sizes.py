@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adstar import schemas
+from adstar.operators import kpis
 from adstar.operators import events as ev
 from adstar.operators.facts import time_ordered_fact_rows
 
@@ -44,3 +45,9 @@ def test_daily_counts_in_small_tasks(log, campaign, capsys):
     counts = ev.daily_counts(log, ev.campaign_keys(campaign), "n")
     assert counted_in(counts, capsys) == [10]
     assert [r["n"] for r in counts.collect()] == [1000]
+
+
+def test_hourly_curve_in_small_tasks(log, campaign, capsys):
+    curve = kpis.hourly_spend_curve(log, campaign)
+    assert counted_in(curve, capsys) == [10]
+    assert {r["hour"]: float(r["spend"]) for r in curve.collect()} == {0: 2000.0} | {h: 0.0 for h in range(1, 24)}
