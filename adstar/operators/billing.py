@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adstar.functions.columns import day_of, percent, period_start, zero_if_null
 from adstar.operators.campaigns import versions
-from adstar.operators.events import bounded_broadcast, timed
+from adstar.operators.events import bounded_broadcast, spread, tasks_for, timed
 
 AMOUNT = "decimal(31,2)"
 
@@ -34,11 +34,15 @@ def price_periods(campaign: DataFrame, campaign_updates: DataFrame) -> DataFrame
 
 
 def with_version(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Events that have a campaign and a time, each with the campaign version in force at that time."""
+    """Events that have a campaign and a time, each with the campaign version in force at that time.
+
+    They are dealt out by id, for the distinct counts that follow.
+    """
     prices, _ = bounded_broadcast(periods.drop("updated_at"))
     at = F.col("created_at")
-    return timed(events).join(prices, "campaign_id").where(
+    matched = timed(events).join(prices, "campaign_id").where(
         (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
+    return spread(matched, tasks_for(events))
 
 
 def advertiser_invoices(impressions: DataFrame, periods: DataFrame, advertiser: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adstar import schemas
-from adstar.operators import kpis
+from adstar.operators import billing, kpis
 from adstar.operators import events as ev
 from adstar.operators.facts import time_ordered_fact_rows
 
@@ -51,3 +51,10 @@ def test_hourly_curve_in_small_tasks(log, campaign, capsys):
     curve = kpis.hourly_spend_curve(log, campaign)
     assert counted_in(curve, capsys) == [10]
     assert {r["hour"]: float(r["spend"]) for r in curve.collect()} == {0: 2000.0} | {h: 0.0 for h in range(1, 24)}
+
+
+def test_change_effect_in_small_tasks(log, campaign, capsys):
+    periods = billing.price_periods(campaign, campaign.limit(0).select(*schemas.SOURCES["campaign_updates"].fieldNames()))
+    effect = billing.change_effect(log, log.where("id < 100"), periods)
+    assert 10 in counted_in(effect, capsys)
+    assert [(r["impressions"], r["clicks"]) for r in effect.collect()] == [(1000, 100)]
