@@ -221,8 +221,15 @@ def load_cutoffs(wh: Warehouse) -> DataFrame:
 
 
 def after(events: DataFrame, cutoff: datetime | None) -> DataFrame:
-    """Events strictly after ``cutoff``; all events when there is none."""
-    return events if cutoff is None else events.where(F.col("created_at") > ntz_literal(cutoff))
+    """Events strictly after ``cutoff``; all events when there is none.
+
+    Of a log kept by day (:func:`adstar.sources.tables.keep_by_day`) no earlier days are read.
+    """
+    if cutoff is None:
+        return events
+    if "day" in events.columns:
+        events = events.where(F.col("day") >= F.lit(cutoff.date()))
+    return events.where(F.col("created_at") > ntz_literal(cutoff))
 
 
 # -- high-water-mark loads -----------------------------------------------------

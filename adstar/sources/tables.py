@@ -22,10 +22,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from adstar import schemas
 from adstar.functions.columns import day_of, month_key
+from adstar.operators.events import tasks_for
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -140,6 +141,17 @@ def read_by_month(spark: SparkSession, path: str, schema: StructType,
     return stored.select(*schema.fieldNames())
 
 
+def keep_by_day(events: DataFrame, path: str) -> DataFrame:
+    """Store an event log in one folder per ``day`` and read it back, with that column.
+
+    Parquet statistics of naive times skip nothing, so a load with a cutoff reads any other log
+    from its start. Every event is kept, also those without a time.
+    """
+    (events.repartitionByRange(tasks_for(events), "created_at", "id").withColumn("day", day_of("created_at"))
+     .write.partitionBy("day").parquet(path))
+    return read_table(events.sparkSession, path, StructType([*events.schema.fields, StructField("day", DateType())]))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Plain Parquet write for job outputs that need no particular order."""
     df.write.mode(mode).parquet(path)

@@ -36,7 +36,11 @@ def events(spark, *rows):
 
 def spoil(wh, table, month):
     """Make a month unreadable, so that any read of it fails."""
-    files = list(Path(tables.month_path(wh.path(table), month)).glob("*.parquet"))
+    spoil_files(tables.month_path(wh.path(table), month))
+
+
+def spoil_files(folder):
+    files = list(Path(folder).glob("*.parquet"))
     assert files
     for file in files:
         file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
@@ -92,6 +96,16 @@ def test_a_cutoff_reads_no_facts(spark, wh, campaigns):
     assert fact_cutoff(wh, "fact_clicks") == FEBRUARY + timedelta(seconds=1)
 
 
+def test_a_daily_load_reads_only_new_days_of_a_log_kept_by_day(spark, wh, campaigns, tmp_path):
+    rows = events(spark, (1, 1, JANUARY), (2, 1, FEBRUARY), (2, 1, FEBRUARY), (3, 2, None))
+    log = tables.keep_by_day(rows, str(tmp_path / "log"))
+    assert sorted(log.drop("day").collect(), key=str) == sorted(rows.collect(), key=str)
+    load_daily(wh, "clicks", log.where(f"day = DATE '{JANUARY.date()}'"), campaigns)
+    spoil_files(tmp_path / "log" / f"day={JANUARY.date()}")
+    load_daily(wh, "clicks", log, campaigns)
+    assert counts(wh, "daily_clicks") == {(1, JANUARY.date()): 1, (1, FEBRUARY.date()): 1}
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_a_load_that_stops_halfway_leaves_the_right_cutoff(spark, wh, campaigns, monkeypatch, stored):
     load_fact(wh, "clicks", events(spark, (1, 1, JANUARY)), campaigns)
