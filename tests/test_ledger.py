@@ -13,6 +13,7 @@ import pytest
 from adstar import schemas
 from adstar.plans.warehouse import Warehouse, fact_cutoff, full_load, load_daily, load_fact, refresh, unbalanced_days
 from adstar.sources import tables
+from adstar.streaming import loads
 from adstar.streaming.loads import RollupSink
 
 JANUARY, FEBRUARY = datetime(2024, 1, 10, 9), datetime(2024, 2, 3, 9)
@@ -71,6 +72,15 @@ def test_a_stream_batch_reads_only_its_months(spark, wh, campaigns):
     assert counts(wh)[1, FEBRUARY.date()] == 2
 
 
+def test_a_stream_batch_stages_only_events_not_stored_yet(spark, wh, campaigns, monkeypatch):
+    sizes, staged = [], loads.staged
+    monkeypatch.setattr(loads, "staged", lambda rows, label: sizes.append(rows.count()) or staged(rows, label))
+    first, second = (1, 1, JANUARY), (2, 1, FEBRUARY)
+    for batch in ((first,), (first, second)):
+        loads.append_new_facts(wh, "clicks", events(spark, *batch), campaigns)
+    assert sizes == [1, 1] and wh.read("fact_clicks").count() == 2
+
+
 def test_errors_that_cancel_out_in_a_month_are_found(spark, wh, campaigns):
     first, later = (1, 1, JANUARY), (2, 1, JANUARY + timedelta(hours=1))
     load_fact(wh, "clicks", events(spark, first, later), campaigns)
